@@ -20,7 +20,7 @@ LABEL_SPELLINGS = {"0": 0, "1": 1, "0.0": 0, "1.0": 1}
 
 # White space at either end of a string, Unicode-aware (also U+00A0, U+3000, ...).
 # Written without lookaround so DuckDB accepts the same pattern.
-EDGE_SPACE_PATTERN = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+EDGE_SPACE_PATTERN = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 
 
 def is_missing(cell: Column) -> Column:

@@ -44,6 +44,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def scoped(table: str, data_dir: str) -> str:
+    """A table name tied to one input folder, so stores fed from different inputs stay apart."""
+    import hashlib
+    digest = hashlib.md5(os.path.realpath(data_dir).encode()).hexdigest()[:12]
+    return f"{table}-{digest}"
+
+
 def output_dir(spark: SparkSession, table: str) -> str:
     return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{table}"
 
@@ -69,11 +76,15 @@ def list_versions(spark: SparkSession, table: str) -> list[str]:
     return [f"{base}/{n}" for n in sorted(names)]
 
 
+def new_version_path(spark: SparkSession, table: str) -> str:
+    """A fresh, never-used folder for the next version of ``table``."""
+    stamp = f"{int(time.time() * 1000):015d}"
+    return f"{output_dir(spark, table)}/v={stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and return its path."""
-    spark = df.sparkSession
-    stamp = f"{int(time.time() * 1000):015d}"
-    path = f"{output_dir(spark, table)}/v={stamp}-{uuid.uuid4().hex[:12]}"
+    path = new_version_path(df.sparkSession, table)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

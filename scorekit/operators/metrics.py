@@ -149,6 +149,8 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
 
 
 def _curve_base(scored: DataFrame, by: list[str], label: str, score: str, n_buckets: int) -> DataFrame:
+    if not by:
+        return _curve_base(scored.withColumn("_all", F.lit(0)), ["_all"], label, score, n_buckets).drop("_all")
     per_score = score_counts(scored, by, label, score)
     below = below_sums(per_score, by, score, ["pos", "neg"], unit_bucket(F.col(score), n_buckets))
     totals = per_score.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))

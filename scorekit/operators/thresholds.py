@@ -48,7 +48,11 @@ def threshold_candidates(scored: DataFrame, by: list[str], score: str = "score",
 def threshold_sweep(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
                     n_grid: int = DEFAULT_GRID, candidates: DataFrame | None = None) -> DataFrame:
     """tp, fp, fn, tn, accuracy, balanced_accuracy and f1 per group and candidate,
-    predicting 1 where score >= threshold."""
+    predicting 1 where score >= threshold. An empty ``by`` sweeps the whole table."""
+    if not by:
+        whole = F.lit(0).alias("_all")
+        cands = None if candidates is None else candidates.select("*", whole)
+        return threshold_sweep(scored.select("*", whole), ["_all"], label, score, n_grid, cands).drop("_all")
     per_score = score_counts(scored, by, label, score).withColumnRenamed(score, "_v").withColumn("_cand", F.lit(False))
     if candidates is None:
         candidates = threshold_candidates(scored, by, score, n_grid)
@@ -74,18 +78,3 @@ def best_threshold(sweep: DataFrame, by: list[str], metric: str = "f1") -> DataF
     w = Window.partitionBy(*by).orderBy(F.desc_nulls_last("_m"), F.asc("threshold"))
     return (sweep.withColumn("_m", value).withColumn("_r", F.row_number().over(w)).filter("_r = 1")
             .select(*by, F.lit(name).alias("metric"), "threshold", F.col("_m").alias("value")))
-
-
-def metric_at(scored: DataFrame, by: list[str], cutoffs: DataFrame, metric: str,
-              label: str = "label", score: str = "score") -> DataFrame:
-    """The metric per group at each cutoff of ``cutoffs`` (columns ``by``, ``cutoff_name``,
-    ``cutoff``), in one pass over the scores."""
-    name = normalise_metric(metric)
-    joined = scored.join(cutoffs, on=by, how="inner")
-    pred = (F.col(score) >= F.col("cutoff")).cast("int")
-    counts = joined.withColumn("_p", pred).groupBy(*by, "cutoff_name").agg(
-        F.count_if((F.col(label) == 1) & (F.col("_p") == 1)).alias("tp"),
-        F.count_if((F.col(label) == 0) & (F.col("_p") == 1)).alias("fp"),
-        F.count_if((F.col(label) == 1) & (F.col("_p") == 0)).alias("fn"),
-        F.count_if((F.col(label) == 0) & (F.col("_p") == 0)).alias("tn"))
-    return counts.select(*by, "cutoff_name", METRIC_EXPRS[name]().alias("value"))

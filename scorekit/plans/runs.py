@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import read_latest, read_table, write_and_reload, write_version
+from scorekit.io import read_latest, read_table, scoped, write_and_reload, write_version
 from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, classification_report,
                                         confusion_counts, f1_expr, normalise_metric, pr_curve,
                                         roc_auc, roc_auc_binned, roc_curve, score_histogram,
@@ -133,22 +133,20 @@ JOURNAL_TABLE = "run_journal"
 JOURNAL_KEY = ["experiment", "run"]
 
 
-def upsert_journal(rows: DataFrame) -> DataFrame:
+def upsert_journal(rows: DataFrame, table: str = JOURNAL_TABLE) -> DataFrame:
     """Merge journal rows into the journal table keyed by (experiment, run): a re-run
     replaces its row and never adds a second. Writes a new version and returns it."""
     spark = rows.sparkSession
-    current = read_latest(spark, JOURNAL_TABLE)
+    current = read_latest(spark, table)
     merged = rows
     if current is not None:
         merged = current.join(rows.select(*JOURNAL_KEY), on=JOURNAL_KEY, how="left_anti").unionByName(rows)
-    return write_and_reload(merged, JOURNAL_TABLE)
+    return write_and_reload(merged, table)
 
 
 def run_journal_record(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = journal_rows(_clean(spark, data_dir), read_table(spark, data_dir, "run_log"))
-    stored = upsert_journal(rows)
-    # Return this job's runs as stored in the journal.
-    return stored.join(rows.select(*JOURNAL_KEY), on=JOURNAL_KEY, how="left_semi").select(*rows.columns)
+    return upsert_journal(rows, scoped(JOURNAL_TABLE, data_dir)).select(*rows.columns)
 
 
 def run_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
