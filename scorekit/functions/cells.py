@@ -19,8 +19,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LABEL_SPELLINGS = {"0": 0, "1": 1, "0.0": 0, "1.0": 1}
 
 # White space at either end of a string, Unicode-aware (also U+00A0, U+3000, ...).
-# Written without lookaround so DuckDB accepts the same pattern.
-EDGE_SPACE_PATTERN = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
+# Written without lookaround or \s (whose meaning differs between engines), so
+# DuckDB accepts the same pattern with the same meaning.
+EDGE_SPACE_PATTERN = r"^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$"
 
 
 def is_missing(cell: Column) -> Column:

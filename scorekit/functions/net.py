@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Blocked IPv4 networks (loopback, private, link-local, reserved, documentation,
 # benchmarking, "this network"), with the two addresses inside them that are allowed.
@@ -82,7 +83,7 @@ def ipv4_blocked(number: Column) -> Column:
     return blocked & ~allowed
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ipv6_hex(addr: pd.Series) -> pd.Series:
     """32 hex digits of an IPv6 address in standard text form ('%zone' ignored), else null."""
     def one(text):
