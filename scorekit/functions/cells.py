@@ -35,10 +35,12 @@ def present(cell: Column) -> Column:
 
 
 def parse_decimal(cell: Column) -> Column:
-    """Finite double value of a present decimal cell; null when missing or unparseable."""
-    text = present(cell)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    """Finite double value of a decimal cell; null when missing or unparseable.
+
+    No missing-value token matches the decimal pattern, so tokens need no test here.
+    """
+    value = F.when(cell.rlike(DECIMAL_PATTERN), cell.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def decimal_invalid(cell: Column) -> Column:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.operators.ranking import exact_rank, hex_bucket
+from scorekit.operators.ranking import hex_bucket
 
 
 def number_copies(df: DataFrame, key: list[str], copy_col: str = "copy") -> DataFrame:
@@ -61,34 +61,52 @@ def seeded_hash(key: list[str], seed: int, salt: str):
     return F.md5(F.concat_ws(":", *parts))
 
 
+def _ranked_by_hash(df: DataFrame, label: str, key: list[str], seed: int, salt: str):
+    """Rows with a 0-based rank inside their class in seeded-hash order, and the class sizes.
+
+    The per-(class, hash-bucket) counts are computed once and checkpointed; the
+    class sizes (one number per class) are summed from them, so the input is
+    scanned once for the counts and once for the ranks.
+    """
+    tagged = df.withColumn("_h", seeded_hash(key, seed, salt)).withColumn("_bkt", hex_bucket(F.col("_h")))
+    counts = tagged.groupBy(label, "_bkt").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    sizes = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_n")).collect()}
+    w_off = Window.partitionBy(label).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
+    w_in = Window.partitionBy(label, "_bkt").orderBy("_h", *key)
+    ranked = (tagged.join(offsets, on=[label, "_bkt"], how="inner")
+              .withColumn("_r", F.col("_off") + F.row_number().over(w_in) - 1)
+              .drop("_bkt", "_off", "_h"))
+    return ranked, sizes
+
+
+def _per_class(label: str, values: dict[int, int]):
+    expr = None
+    for c, v in values.items():
+        cond = F.col(label) == F.lit(c)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr
+
+
 def stratified_assign(df: DataFrame, label: str, key: list[str], share: float, seed: int,
                       salt: str, kept_name: str, held_name: str, split_col: str = "split") -> DataFrame:
     """Add ``split_col``: ``held_name`` for each class's held-out quota, else ``kept_name``.
 
-    Class counts (one row per class) are the only values brought to the driver.
+    Only the class sizes (one row per class) are brought to the driver.
     """
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    quotas = quota_counts(counts, share)
-    held = None
-    for c, (_, n_held) in quotas.items():
-        cond = F.col(label) == F.lit(c)
-        held = F.when(cond, F.lit(n_held)) if held is None else held.when(cond, F.lit(n_held))
-    ranked = exact_rank(df.withColumn("_h", seeded_hash(key, seed, salt)), [label],
-                        ["_h", *key], hex_bucket(F.col("_h")), "_r")
+    ranked, sizes = _ranked_by_hash(df, label, key, seed, salt)
+    held = _per_class(label, {c: n_held for c, (_, n_held) in quota_counts(sizes, share).items()})
     return (ranked.withColumn(split_col, F.when(F.col("_r") < held, F.lit(held_name)).otherwise(F.lit(kept_name)))
-            .drop("_h", "_r"))
+            .drop("_r"))
 
 
 def stratified_folds(df: DataFrame, label: str, key: list[str], k: int, seed: int,
                      salt: str = "folds", fold_col: str = "fold") -> DataFrame:
     """Fold = 0-based position in (label, seeded shuffle) order, modulo ``k``."""
-    counts = sorted((r[0], r[1]) for r in df.groupBy(label).count().collect())
-    offset, running = None, 0
-    for c, n in counts:
-        cond = F.col(label) == F.lit(c)
-        offset = F.when(cond, F.lit(running)) if offset is None else offset.when(cond, F.lit(running))
-        running += n
-    ranked = exact_rank(df.withColumn("_h", seeded_hash(key, seed, salt)), [label],
-                        ["_h", *key], hex_bucket(F.col("_h")), "_r")
-    return (ranked.withColumn(fold_col, F.pmod(offset + F.col("_r"), F.lit(k)).cast("int"))
-            .drop("_h", "_r"))
+    ranked, sizes = _ranked_by_hash(df, label, key, seed, salt)
+    offsets, running = {}, 0
+    for c in sorted(sizes):
+        offsets[c] = running
+        running += sizes[c]
+    return (ranked.withColumn(fold_col, F.pmod(_per_class(label, offsets) + F.col("_r"), F.lit(k)).cast("int"))
+            .drop("_r"))

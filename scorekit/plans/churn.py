@@ -28,7 +28,7 @@ from scorekit.operators.profiles import column_profile, row_audit, source_overla
 from scorekit.operators.splits import number_copies, stratified_assign, stratified_folds
 from scorekit.operators.thresholds import best_threshold, threshold_sweep
 from scorekit.sources.churn import (DEFAULT_COLUMNS, SOURCE_COL, labelled_rows, load_sources,
-                                    union_sources)
+                                    typed_lines, union_sources)
 
 SOURCES = ("churn_source_a", "churn_source_b")
 ROLES = DEFAULT_COLUMNS
@@ -64,8 +64,13 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid labelled lines with identical lines numbered by ``copy``."""
-    return number_copies(labelled_rows(valid_lines(spark, data_dir), ROLES), [SOURCE_COL, "customer_id"])
+    """Valid labelled lines with identical lines numbered by ``copy``.
+
+    Checkpointed into the shared folder: splits, folds and fits read it several
+    times, and later stages restart from it rather than from the raw exports.
+    """
+    lines = number_copies(labelled_rows(valid_lines(spark, data_dir), ROLES), [SOURCE_COL, "customer_id"])
+    return lines.checkpoint()
 
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +92,11 @@ def churn_union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the combined typed table and the quarantine; return the typed lines."""
-    valid, quarantine = load_sources(read_exports(spark, data_dir), ROLES)
-    write_version(quarantine, "churn_quarantine")
-    return write_and_reload(valid, "churn_lines")
+    typed = typed_lines(union_sources(read_exports(spark, data_dir), ROLES), ROLES).checkpoint()
+    invalid = F.col("invalid_column").isNotNull()
+    write_version(typed.filter(invalid).select(SOURCE_COL, ROLES.key, F.col("invalid_column").alias("column_name")),
+                  "churn_quarantine")
+    return write_and_reload(typed.filter(~invalid).drop("invalid_column"), "churn_lines")
 
 
 def churn_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +139,6 @@ def churn_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the label on valid labelled lines, its class code and line count."""
     from scorekit.functions.cells import parse_label
-    from scorekit.sources.churn import typed_lines
     stacked = union_sources(read_exports(spark, data_dir), ROLES)
     keep_raw = replace(ROLES, excluded=(*ROLES.excluded, "_raw"))
     typed = typed_lines(stacked.withColumn("_raw", F.col(ROLES.label)), keep_raw)
@@ -262,7 +268,7 @@ def trained_model(spark: SparkSession, data_dir: str):
 def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model = trained_model(spark, data_dir)
     save_model(model, "churn_model", CONFIGURED_CUTOFF)
-    scored = score_positive(model, split)
+    scored = score_positive(model, split).checkpoint()
     return split_metrics(scored, ["split"], CONFIGURED_CUTOFF)
 
 
@@ -303,7 +309,7 @@ def churn_train_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = class_weights(train, ROLES.label).select(F.col("label").alias(ROLES.label), "weight")
     weighted = train.join(F.broadcast(weights), on=ROLES.label, how="inner")  # one row per class
     model = _fit(weighted, WEIGHTED_FOREST, weight="weight")
-    return split_metrics(score_positive(model, split), ["split"], WEIGHTED_CUTOFF)
+    return split_metrics(score_positive(model, split).checkpoint(), ["split"], WEIGHTED_CUTOFF)
 
 
 def churn_cross_validated_auc(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:

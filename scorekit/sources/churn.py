@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.cells import decimal_invalid, label_invalid, parse_decimal, parse_label, present
+from scorekit.functions.cells import is_missing, parse_decimal, parse_label, present
 
 SOURCE_COL = "source"
 
@@ -72,37 +72,36 @@ def value_columns(stacked: DataFrame, roles: ChurnColumns = DEFAULT_COLUMNS) ->
     return [c for c in stacked.columns if c != SOURCE_COL]
 
 
-def _first_invalid(stacked: DataFrame, roles: ChurnColumns) -> Column:
-    """Name of the first numeric (then label) column whose present cell does not parse."""
-    checks = [(c, decimal_invalid(F.col(c))) for c in roles.numeric(value_columns(stacked, roles))]
-    checks.append((roles.label, label_invalid(F.col(roles.label))))
-    expr = None
-    for name, bad in checks:
-        expr = F.when(bad, F.lit(name)) if expr is None else expr.when(bad, F.lit(name))
-    return expr
-
-
 def typed_lines(stacked: DataFrame, roles: ChurnColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Every stacked line, typed, with ``invalid_column`` naming its first bad cell.
 
     Columns: source, the data columns in stacked order (numeric as DOUBLE,
-    categoricals as exact text or null, label as INT), invalid_column.
+    categoricals as exact text or null, label as INT), invalid_column. Cells are
+    parsed once; validity is then read off the parsed value and the raw text.
     """
     cols = value_columns(stacked, roles)
     roles.check(cols, "customer table")
-    numeric = set(roles.numeric(cols))
+    numeric = roles.numeric(cols)
+    checked = numeric + [roles.label]
+    parsed = stacked.select(
+        "*",
+        *[parse_decimal(F.col(c)).alias(f"_v_{c}") for c in numeric],
+        parse_label(F.col(roles.label)).alias(f"_v_{roles.label}"),
+        *[is_missing(F.col(c)).alias(f"_m_{c}") for c in checked])
+    invalid = None
+    for c in checked:
+        bad = ~F.col(f"_m_{c}") & F.col(f"_v_{c}").isNull()
+        invalid = F.when(bad, F.lit(c)) if invalid is None else invalid.when(bad, F.lit(c))
     out = [F.col(SOURCE_COL)]
     for c in cols:
-        if c == roles.label:
-            out.append(parse_label(F.col(c)).alias(c))
-        elif c in numeric:
-            out.append(parse_decimal(F.col(c)).alias(c))
+        if c in checked:
+            out.append(F.col(f"_v_{c}").alias(c))
         elif c in roles.categorical:
             out.append(present(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    out.append(_first_invalid(stacked, roles).alias("invalid_column"))
-    return stacked.select(*out)
+    out.append(invalid.alias("invalid_column"))
+    return parsed.select(*out)
 
 
 def load_sources(frames: dict[str, DataFrame], roles: ChurnColumns = DEFAULT_COLUMNS) -> tuple[DataFrame, DataFrame]:
