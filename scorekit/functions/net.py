@@ -7,18 +7,16 @@ follows '//' up to '/', '?' or '#', and the host is the authority after its last
 '@', inside brackets when bracketed, else before the first ':', lower-cased.
 
 Addresses are turned into numbers (IPv4) or 32-digit hex strings (IPv6, which
-sort in address order) and compared with the blocked ranges by prefix.
+sort in address order) and compared with the blocked ranges by prefix, all with
+column functions: no Python runs per row.
 """
 
 from __future__ import annotations
 
 import ipaddress
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 # Blocked IPv4 networks (loopback, private, link-local, reserved, documentation,
 # benchmarking, "this network"), with the two addresses inside them that are allowed.
@@ -83,18 +81,37 @@ def ipv4_blocked(number: Column) -> Column:
     return blocked & ~allowed
 
 
-@pandas_udf(StringType())
-def ipv6_hex(addr: pd.Series) -> pd.Series:
-    """32 hex digits of an IPv6 address in standard text form ('%zone' ignored), else null."""
-    def one(text):
-        if text is None or ":" not in text:
-            return None
-        base = text.split("%", 1)[0] if "%" in text else text
-        try:
-            return f"{int(ipaddress.IPv6Address(base)):032x}"
-        except ValueError:
-            return None
-    return addr.map(one)
+def ipv6_hex(addr: Column) -> Column:
+    """32 hex digits of an IPv6 address in standard text form, else null.
+
+    A non-empty '%zone' suffix is ignored; '::' may stand for one or more zero
+    groups; the last group may be a dotted-quad IPv4 address. Written with column
+    functions only, so it runs in the JVM on any number of rows.
+    """
+    base = F.when(addr.rlike(r"^[^%]*%[^%]+$"), F.regexp_extract(addr, r"^([^%]*)%", 1)).otherwise(addr)
+    v4 = F.regexp_extract(base, r":(\d+\.\d+\.\d+\.\d+)$", 1)
+    v4_num = ipv4_number(v4)
+    v4_groups = F.concat(F.lower(F.hex(F.floor(v4_num / 65536))), F.lit(":"), F.lower(F.hex(F.pmod(v4_num, 65536))))
+    text = F.when(v4 == "", base).when(v4_num.isNotNull(), F.concat(
+        F.regexp_replace(base, r"\d+\.\d+\.\d+\.\d+$", ""), v4_groups))
+    halves = F.split(text, "::", -1)
+    compressed = F.size(halves) == 2
+
+    def groups(part: Column) -> Column:
+        return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":", -1))
+
+    head, tail = groups(halves.getItem(0)), F.when(compressed, groups(halves.getItem(1))).otherwise(
+        F.array().cast("array<string>"))
+    n = F.size(head) + F.size(tail)
+    well_formed = (text.rlike(r"^[0-9A-Fa-f:]+$") & (F.size(halves) <= 2)
+                   & F.forall(F.concat(head, tail), lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}$"))
+                   & F.when(compressed, n <= 7).otherwise(n == 8))
+
+    def hexes(arr: Column) -> Column:
+        return F.array_join(F.transform(arr, lambda g: F.lpad(F.lower(g), 4, "0")), "")
+
+    full = F.concat(hexes(head), F.repeat(F.lit("0000"), F.lit(8) - n), hexes(tail))
+    return F.when(addr.contains(":") & well_formed, full)
 
 
 def _hex_in(hex32: Column, cidr: str) -> Column:

@@ -123,10 +123,14 @@ def weighted_scores(counts: DataFrame, by: list[str]) -> DataFrame:
 
 
 def score_counts(scored: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """Positives and negatives per group and distinct score."""
+    """Positives and negatives per group and distinct score.
+
+    Checkpointed: everything after it (ranges, totals, prefix sums) reads this
+    table, which has one row per distinct score, so the scored rows are scanned once.
+    """
     return scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"))
+        F.count_if(F.col(label) == 0).alias("neg")).checkpoint()
 
 
 def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",

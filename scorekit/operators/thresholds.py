@@ -53,9 +53,11 @@ def threshold_sweep(scored: DataFrame, by: list[str], label: str = "label", scor
         whole = F.lit(0).alias("_all")
         cands = None if candidates is None else candidates.select("*", whole)
         return threshold_sweep(scored.select("*", whole), ["_all"], label, score, n_grid, cands).drop("_all")
-    per_score = score_counts(scored, by, label, score).withColumnRenamed(score, "_v").withColumn("_cand", F.lit(False))
+    counts = score_counts(scored, by, label, score)
+    per_score = counts.withColumnRenamed(score, "_v").withColumn("_cand", F.lit(False))
     if candidates is None:
-        candidates = threshold_candidates(scored, by, score, n_grid)
+        # Ranges come from the per-score table: the scored rows are not scanned again.
+        candidates = threshold_candidates(counts, by, score, n_grid)
     cands = candidates.select(*by, F.col("threshold").alias("_v"), F.lit(0).cast("long").alias("pos"),
                               F.lit(0).cast("long").alias("neg"), F.lit(True).alias("_cand"))
     merged = (per_score.unionByName(cands).groupBy(*by, "_v")

@@ -37,11 +37,7 @@ def screen_urls(urls: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def classify_addresses(addrs: DataFrame, addr_col: str = "addr") -> DataFrame:
-    """family (4 or 6) and blocked per address; both null for unparseable text.
-
-    Expects distinct addresses: the IPv6 parse runs in Python (Arrow batches), so
-    callers deduplicate first and join the small result back.
-    """
+    """family (4 or 6) and blocked per address; both null for unparseable text."""
     a = F.col(addr_col)
     v4 = ipv4_number(a)
     with_hex = addrs.withColumn("_v4", v4).withColumn(

@@ -138,3 +138,35 @@ def test_hit_mapping_and_requests(spark):
     payload = {r["query_id"]: json.loads(r["hits"]) for r in hits_json(requests, records).collect()}
     assert payload[2] == [] and payload[4] == []
     assert [h["url"] for h in payload[1]] == ["https://x.com", "https://y.com"]
+
+
+def _random_ipv6_texts(n: int, seed: int) -> list[str]:
+    import ipaddress
+    import random
+    rng = random.Random(seed)
+    out = []
+    for _ in range(n):
+        value = rng.getrandbits(128) & rng.choice([(1 << 128) - 1, (1 << 64) - 1, 0xFFFF_FFFF_0000_FFFF << 64])
+        addr = ipaddress.IPv6Address(value)
+        text = rng.choice([addr.compressed, addr.exploded, addr.compressed.upper()])
+        if rng.random() < 0.2:
+            text = text.replace(":", ":::", 1)  # malformed on purpose
+        if rng.random() < 0.1:
+            text = "::ffff:" + ".".join(str(rng.randint(0, 255)) for _ in range(4))
+        out.append(text)
+    return out + ["::", "::1", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:8:9", ":1:2:3:4:5:6:7", "12345::1", "::ffff:1.2.3"]
+
+
+def test_ipv6_parse_matches_python(spark):
+    import ipaddress
+    from pyspark.sql import functions as F
+    from scorekit.functions.net import ipv6_hex
+    texts = _random_ipv6_texts(400, 7)
+    got = {r[0]: r[1] for r in spark.createDataFrame([(t,) for t in texts], "a string")
+           .select("a", ipv6_hex(F.col("a"))).collect()}
+    for t in texts:
+        try:
+            want = f"{int(ipaddress.IPv6Address(t)):032x}"
+        except ValueError:
+            want = None
+        assert got[t] == want, t
