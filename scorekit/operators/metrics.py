@@ -140,7 +140,12 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
     positives, negatives and roc_auc per group. Scores are expected in [0, 1]
     for an even spread over buckets; any other values are still exact.
     """
-    per_score = score_counts(scored, by, label, score)
+    return roc_auc_from_counts(score_counts(scored, by, label, score), by, score, n_buckets)
+
+
+def roc_auc_from_counts(per_score: DataFrame, by: list[str], score: str = "score",
+                        n_buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """ROC AUC from a per-(group, distinct score) table of ``pos`` and ``neg`` counts."""
     below = below_sums(per_score, by, score, ["neg"], unit_bucket(F.col(score), n_buckets))
     term = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg").cast("double") / 2.0)
     agg = below.groupBy(*by).agg(
@@ -152,6 +157,21 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
     return agg.select(*by, "positives", "negatives", auc.alias("roc_auc"))
 
 
+def confusion_from_counts(per_score: DataFrame, by: list[str], cutoff, score: str = "score") -> DataFrame:
+    """n, tp, fp, fn, tn per group from per-score counts, predicting 1 where score >= cutoff.
+
+    A prediction depends only on the group's cutoff and the score, so the small
+    per-score table answers it without another pass over the scored rows.
+    """
+    hit = F.col(score) >= cutoff
+    return per_score.groupBy(*by).agg(
+        (F.sum("pos") + F.sum("neg")).cast("long").alias("n"),
+        F.sum(F.when(hit, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
+        F.sum(F.when(hit, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~hit, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+        F.sum(F.when(~hit, F.col("neg")).otherwise(0)).cast("long").alias("tn"))
+
+
 def _curve_base(scored: DataFrame, by: list[str], label: str, score: str, n_buckets: int) -> DataFrame:
     if not by:
         return _curve_base(scored.withColumn("_all", F.lit(0)), ["_all"], label, score, n_buckets).drop("_all")

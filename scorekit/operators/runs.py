@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from scorekit.operators.metrics import (accuracy_expr, classification_report, confusion_counts,
-                                        roc_auc)
+from scorekit.operators.metrics import (accuracy_expr, classification_report, confusion_from_counts,
+                                        roc_auc_from_counts, score_counts)
 from scorekit.operators.models import apply_cutoff
 
 DEFAULT_CUTOFF = 0.146465
@@ -58,12 +58,13 @@ def journal_rows(clean: DataFrame, run_log: DataFrame) -> DataFrame:
     The train side is split 'train', or 'fit' for runs that have no 'train' rows.
     """
     runs = run_log.distinct()
-    pred = apply_run_cutoffs(clean, runs)
-    counts = confusion_counts(pred, GROUP)
+    # One pass over the scores: everything below reads the small per-score table.
+    per_score = score_counts(clean, GROUP).join(F.broadcast(run_cutoffs(runs)), on="run_id", how="inner")
+    counts = confusion_from_counts(per_score, GROUP, F.col("threshold")).checkpoint()
     report = (classification_report(counts, GROUP).filter(F.col("row_label") == "weighted avg")
               .select(*GROUP, F.col("precision").alias("precision_w"), F.col("recall").alias("recall_w"),
                       F.col("f1").alias("f1_w")))
-    auc = roc_auc(clean, GROUP).select(*GROUP, "roc_auc")
+    auc = roc_auc_from_counts(per_score.drop("threshold"), GROUP).select(*GROUP, "roc_auc")
     per_split = (counts.select(*GROUP, accuracy_expr().alias("accuracy"))
                  .join(auc, on=GROUP, how="left").join(report, on=GROUP, how="left"))
     has_train = per_split.groupBy("run_id").agg(F.max(F.col("split") == "train").alias("_has_train"))
