@@ -111,3 +111,19 @@ def write_and_reload(df: DataFrame, table: str) -> DataFrame:
     """
     path = write_version(df, table)
     return df.sparkSession.read.parquet(path)
+
+
+def checkpoint_spread(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and make sure it has at least as many partitions as the
+    cluster has task slots.
+
+    Adaptive execution may coalesce a small input into one partition; iterative
+    training over it would then use one core. Large inputs already have enough
+    partitions and are only checkpointed.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    materialised = df.checkpoint()
+    if materialised.rdd.getNumPartitions() < slots:
+        materialised = materialised.repartition(slots).checkpoint()
+    return materialised

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from scorekit.io import new_version_path, read_table, write_and_reload, write_version
+from scorekit.io import checkpoint_spread, new_version_path, read_table, write_and_reload, write_version
 from scorekit.operators.features import (ChurnFeaturizer, fit_medians, fit_modes, fit_scaling,
                                          fit_vocabulary)
 from scorekit.operators.metrics import (METRIC_EXPRS, accuracy_expr, classification_report,
@@ -260,7 +260,7 @@ def save_model(model: PipelineModel, name: str, cutoff: float) -> str:
 
 def trained_model(spark: SparkSession, data_dir: str):
     """The split lines (persisted) and the default forest fitted on their training part."""
-    split = split_lines(spark, data_dir).checkpoint()
+    split = checkpoint_spread(split_lines(spark, data_dir))
     model = _fit(split.filter(F.col("split") == "train"))
     return split, model
 
@@ -304,7 +304,7 @@ def score_customers(valid: DataFrame, model: PipelineModel, cutoff: float, write
 
 
 def churn_train_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = split_lines(spark, data_dir).checkpoint()
+    split = checkpoint_spread(split_lines(spark, data_dir))
     train = split.filter(F.col("split") == "train")
     weights = class_weights(train, ROLES.label).select(F.col("label").alias(ROLES.label), "weight")
     weighted = train.join(F.broadcast(weights), on=ROLES.label, how="inner")  # one row per class
@@ -313,7 +313,7 @@ def churn_train_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_cross_validated_auc(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:
-    folds = fold_lines(spark, data_dir, k).checkpoint()
+    folds = checkpoint_spread(fold_lines(spark, data_dir, k))
     results = []
     for f in range(k):
         fit_part = folds.filter(F.col("fold") != f)
@@ -339,7 +339,7 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
     """Mean and population std of fold AUC per forest setting; rank, best flag; the
     best setting is refitted on all training lines and kept."""
     import math
-    folds = fold_lines(spark, data_dir, k).checkpoint()
+    folds = checkpoint_spread(fold_lines(spark, data_dir, k))
     combos = grid_params(grid)
     numeric = numeric_columns(folds)
     cats = list(ROLES.categorical)
@@ -400,7 +400,7 @@ def churn_threshold_tune(spark: SparkSession, data_dir: str, metric: str = "f1")
     """Tune the cutoff on validation lines, refit on fit + validation lines and compare
     the test metric at 0.5, the configured cutoff and the tuned cutoff."""
     metric = normalise_metric(metric)
-    lines = validation_lines(spark, data_dir).checkpoint()
+    lines = checkpoint_spread(validation_lines(spark, data_dir))
     model = _fit(lines.filter(F.col("split") == "fit"), missing_category="mode")
     val_scored = score_positive(model, lines.filter(F.col("split") == "val"))
     best = best_threshold(threshold_sweep(val_scored, [], label=ROLES.label), [], metric).collect()[0]
