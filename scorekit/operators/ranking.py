@@ -26,22 +26,6 @@ def unit_bucket(value: Column, n_buckets: int) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(n_buckets - 1))
 
 
-def exact_rank(df: DataFrame, by: list[str], order: list[str], bucket: Column, rank_col: str = "rank") -> DataFrame:
-    """Add a 0-based rank of each row within ``by`` in ``order`` order.
-
-    ``bucket`` must be non-decreasing in ``order``; ``order`` must be unique within
-    ``by`` for the rank to be repeatable.
-    """
-    tagged = df.withColumn("_bkt", bucket)
-    counts = tagged.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    w_in = Window.partitionBy(*by, "_bkt").orderBy(*order)
-    return (tagged.join(offsets, on=[*by, "_bkt"], how="inner")
-            .withColumn(rank_col, (F.col("_off") + F.row_number().over(w_in) - 1).cast("long"))
-            .drop("_bkt", "_off"))
-
-
 def below_sums(df: DataFrame, by: list[str], value: str, sums: list[str], bucket: Column,
                suffix: str = "_below") -> DataFrame:
     """For rows distinct on ``by + [value]``, add the sums of ``sums`` over rows of
@@ -49,6 +33,9 @@ def below_sums(df: DataFrame, by: list[str], value: str, sums: list[str], bucket
 
     ``bucket`` must be non-decreasing in ``value``.
     """
+    if not by:
+        whole = below_sums(df.withColumn("_all", F.lit(0)), ["_all"], value, sums, bucket, suffix)
+        return whole.drop("_all")
     tagged = df.withColumn("_bkt", bucket)
     per_bucket = tagged.groupBy(*by, "_bkt").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     w_off = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

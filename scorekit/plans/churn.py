@@ -182,11 +182,14 @@ def churn_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(train: DataFrame, label: str) -> DataFrame:
-    """label, n and the balanced weight n_train / (classes * n) per class."""
-    counts = train.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()  # the per-class table has one row per class
-    total, classes = F.sum("n").over(everything), F.count(F.lit(1)).over(everything)
-    return counts.select("label", "n", (total / (classes * F.col("n"))).cast("double").alias("weight"))
+    """label, n and the balanced weight n_train / (classes * n) per class.
+
+    The per-class counts (one row per class) are the only values brought to the driver.
+    """
+    counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
+    total, classes = sum(counts.values()), len(counts)
+    rows = [(int(c), int(n), total / (classes * n)) for c, n in sorted(counts.items())]
+    return train.sparkSession.createDataFrame(rows, "label int, n bigint, weight double")
 
 
 def churn_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
