@@ -338,10 +338,16 @@ def grid_params(grid: dict = PARAM_GRID) -> list[dict]:
 
 
 def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRID, k: int = N_FOLDS,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int | None = None) -> DataFrame:
     """Mean and population std of fold AUC per forest setting; rank, best flag; the
-    best setting is refitted on all training lines and kept."""
+    best setting is refitted on all training lines and kept.
+
+    Per fold, the featurizer is fitted once and its output cached; the forests of
+    all settings are then fitted concurrently (``parallelism`` at a time, by default
+    one per task slot), each a distributed MLlib job.
+    """
     import math
+    parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
     folds = checkpoint_spread(fold_lines(spark, data_dir, k))
     combos = grid_params(grid)
     numeric = numeric_columns(folds)

@@ -170,3 +170,18 @@ def test_ipv6_parse_matches_python(spark):
         except ValueError:
             want = None
         assert got[t] == want, t
+
+
+def test_utf8_repair_matches_python(spark):
+    import random
+    from pyspark.sql import functions as F
+    from scorekit.operators.web import decode_utf8
+    rng = random.Random(11)
+    cases = [bytes([0xC3]), bytes([0xE2, 0x82]), bytes([0xED, 0xA0, 0x80]), bytes([0xC0, 0xAF]),
+             bytes([0xF4, 0x90, 0x80, 0x80]), "aé".encode()[:2], b""]
+    for _ in range(200):
+        cases.append(bytes(rng.choice([rng.randint(0, 255), rng.randint(0x80, 0xBF), rng.randint(0xC2, 0xF4), 0x41])
+                           for _ in range(rng.randint(1, 12))))
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, b binary")
+    for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect():
+        assert r["s"] == cases[r["i"]].decode("utf-8", "replace")
