@@ -203,6 +203,32 @@ def pr_curve(scored: DataFrame, by: list[str], label: str = "label", score: str
                        (F.col("tp") / predicted).alias("precision"), (F.col("tp") / F.col("P")).alias("recall"))
 
 
+def lift_curve(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
+               n_buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Cumulative gains and lift at every distinct score used as cutoff (score >= s);
+    groups with at least one positive only.
+
+    predicted_share: share of the group's rows at or above the cutoff;
+    captured_share: share of its positives among them (the gain);
+    lift: precision at the cutoff over the group's positive rate.
+    """
+    base = _curve_base(scored, by, label, score, n_buckets).filter(F.col("P") > 0)
+    n = (F.col("P") + F.col("N")).cast("double")
+    predicted = (F.col("tp") + F.col("fp")).cast("double")
+    return base.select(*by, F.col(score).alias("threshold"), (predicted / n).alias("predicted_share"),
+                       (F.col("tp") / F.col("P")).alias("captured_share"),
+                       ((F.col("tp") / predicted) / (F.col("P") / n)).alias("lift"))
+
+
+def calibration(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
+                n_bins: int = 10) -> DataFrame:
+    """Per group and equal-width score bin: rows, mean predicted score and observed positive rate."""
+    b = F.least(F.floor(F.col(score) * F.lit(float(n_bins))), F.lit(n_bins - 1)).cast("int")
+    return (scored.withColumn("bin", b).groupBy(*by, "bin")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_score"),
+                 F.avg(F.col(label).cast("double")).alias("positive_rate")))
+
+
 def score_histogram(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
                     n_bins: int = 10) -> DataFrame:
     """Rows and mean score per group, label and equal-width bin of [0, 1] (1 falls in the last bin)."""

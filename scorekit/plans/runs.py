@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.io import read_latest, read_table, scoped, write_and_reload, write_version
-from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, classification_report,
-                                        confusion_counts, f1_expr, normalise_metric, pr_curve,
+from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, calibration,
+                                        classification_report, confusion_counts, f1_expr, lift_curve,
+                                        normalise_metric, pr_curve,
                                         roc_auc, roc_auc_binned, roc_curve, score_histogram,
                                         score_quantiles)
 from scorekit.operators.runs import (GROUP, apply_run_cutoffs, best_runs, clean_scores,
@@ -73,6 +74,16 @@ def run_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr_curve(_clean(spark, data_dir), GROUP)
 
 
+def run_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative gains and lift per run and split, to size retention campaigns by score cutoff."""
+    return lift_curve(_clean(spark, data_dir), GROUP)
+
+
+def run_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted score against observed churn rate per tenth of the score range."""
+    return calibration(_clean(spark, data_dir), GROUP)
+
+
 def run_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_histogram(_clean(spark, data_dir), GROUP)
 
