@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import ipaddress
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Blocked IPv4 networks (loopback, private, link-local, reserved, documentation,
@@ -81,29 +81,37 @@ def ipv4_blocked(number: Column) -> Column:
     return blocked & ~allowed
 
 
-def ipv6_hex(addr: Column) -> Column:
-    """32 hex digits of an IPv6 address in standard text form, else null.
+def with_ipv6_hex(df: DataFrame, addr_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the 32 hex digits of an IPv6 address in standard text form, else null.
 
     A non-empty '%zone' suffix is ignored; '::' may stand for one or more zero
     groups; the last group may be a dotted-quad IPv4 address. Written with column
-    functions only, so it runs in the JVM on any number of rows.
+    functions only, so it runs in the JVM on any number of rows. Each step is its
+    own projection, so no intermediate expression is copied into its readers.
     """
+    addr = F.col(addr_col)
     base = F.when(addr.rlike(r"^[^%]*%[^%]+$"), F.regexp_extract(addr, r"^([^%]*)%", 1)).otherwise(addr)
-    v4 = F.regexp_extract(base, r":(\d+\.\d+\.\d+\.\d+)$", 1)
-    v4_num = ipv4_number(v4)
-    v4_groups = F.concat(F.lower(F.hex(F.floor(v4_num / 65536))), F.lit(":"), F.lower(F.hex(F.pmod(v4_num, 65536))))
-    text = F.when(v4 == "", base).when(v4_num.isNotNull(), F.concat(
-        F.regexp_replace(base, r"\d+\.\d+\.\d+\.\d+$", ""), v4_groups))
-    halves = F.split(text, "::", -1)
-    compressed = F.size(halves) == 2
+    staged = df.withColumn("_6_base", base).withColumn(
+        "_6_v4", F.regexp_extract(F.col("_6_base"), r":(\d+\.\d+\.\d+\.\d+)$", 1))
+    staged = staged.withColumn("_6_v4n", ipv4_number(F.col("_6_v4")))
+    v4_groups = F.concat(F.lower(F.hex(F.floor(F.col("_6_v4n") / 65536))), F.lit(":"),
+                         F.lower(F.hex(F.pmod(F.col("_6_v4n"), 65536))))
+    text = F.when(F.col("_6_v4") == "", F.col("_6_base")).when(F.col("_6_v4n").isNotNull(), F.concat(
+        F.regexp_replace(F.col("_6_base"), r"\d+\.\d+\.\d+\.\d+$", ""), v4_groups))
+    staged = staged.withColumn("_6_text", text).withColumn("_6_halves", F.split(F.col("_6_text"), "::", -1))
 
     def groups(part: Column) -> Column:
         return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":", -1))
 
-    head, tail = groups(halves.getItem(0)), F.when(compressed, groups(halves.getItem(1))).otherwise(
-        F.array().cast("array<string>"))
-    n = F.size(head) + F.size(tail)
-    well_formed = (text.rlike(r"^[0-9A-Fa-f:]+$") & (F.size(halves) <= 2)
+    halves = F.col("_6_halves")
+    compressed = F.size(halves) == 2
+    staged = (staged.withColumn("_6_head", groups(halves.getItem(0)))
+              .withColumn("_6_tail", F.when(compressed, groups(halves.getItem(1)))
+                          .otherwise(F.array().cast("array<string>"))))
+    head, tail = F.col("_6_head"), F.col("_6_tail")
+    staged = staged.withColumn("_6_n", F.size(head) + F.size(tail))
+    n = F.col("_6_n")
+    well_formed = (F.col("_6_text").rlike(r"^[0-9A-Fa-f:]+$") & (F.size(halves) <= 2)
                    & F.forall(F.concat(head, tail), lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}$"))
                    & F.when(compressed, n <= 7).otherwise(n == 8))
 
@@ -111,7 +119,8 @@ def ipv6_hex(addr: Column) -> Column:
         return F.array_join(F.transform(arr, lambda g: F.lpad(F.lower(g), 4, "0")), "")
 
     full = F.concat(hexes(head), F.repeat(F.lit("0000"), F.lit(8) - n), hexes(tail))
-    return F.when(addr.contains(":") & well_formed, full)
+    return (staged.withColumn(out_col, F.when(addr.contains(":") & well_formed, full))
+            .drop("_6_base", "_6_v4", "_6_v4n", "_6_text", "_6_halves", "_6_head", "_6_tail", "_6_n"))
 
 
 def _hex_in(hex32: Column, cidr: str) -> Column:

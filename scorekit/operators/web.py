@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.html import with_page_text, with_page_title
 from scorekit.operators.joins import sized_broadcast
-from scorekit.functions.net import (ipv4_blocked, ipv4_number, ipv6_blocked, ipv6_hex, url_host,
-                                    url_scheme)
+from scorekit.functions.net import (ipv4_blocked, ipv4_number, ipv6_blocked, url_host, url_scheme,
+                                    with_ipv6_hex)
 
 MAX_BYTES = 2 * 1024 * 1024
 FALLBACK_CHARS = 8000
@@ -38,10 +38,7 @@ def screen_urls(urls: DataFrame, url_col: str = "url") -> DataFrame:
 
 def classify_addresses(addrs: DataFrame, addr_col: str = "addr") -> DataFrame:
     """family (4 or 6) and blocked per address; both null for unparseable text."""
-    a = F.col(addr_col)
-    v4 = ipv4_number(a)
-    with_hex = addrs.withColumn("_v4", v4).withColumn(
-        "_v6", F.when(F.col("_v4").isNull() & a.contains(":"), ipv6_hex(a)))
+    with_hex = with_ipv6_hex(addrs.withColumn("_v4", ipv4_number(F.col(addr_col))), addr_col, "_v6")
     family = F.when(F.col("_v4").isNotNull(), F.lit(4)).when(F.col("_v6").isNotNull(), F.lit(6))
     blocked = (F.when(F.col("_v4").isNotNull(), ipv4_blocked(F.col("_v4")))
                .when(F.col("_v6").isNotNull(), ipv6_blocked(F.col("_v6"))))

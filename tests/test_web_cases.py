@@ -160,10 +160,10 @@ def _random_ipv6_texts(n: int, seed: int) -> list[str]:
 def test_ipv6_parse_matches_python(spark):
     import ipaddress
     from pyspark.sql import functions as F
-    from scorekit.functions.net import ipv6_hex
+    from scorekit.functions.net import with_ipv6_hex
     texts = _random_ipv6_texts(400, 7)
-    got = {r[0]: r[1] for r in spark.createDataFrame([(t,) for t in texts], "a string")
-           .select("a", ipv6_hex(F.col("a"))).collect()}
+    got = {r[0]: r[1] for r in with_ipv6_hex(spark.createDataFrame([(t,) for t in texts], "a string"), "a", "h")
+           .select("a", "h").collect()}
     for t in texts:
         try:
             want = f"{int(ipaddress.IPv6Address(t)):032x}"
