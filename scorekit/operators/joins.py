@@ -19,3 +19,18 @@ def sized_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
     return materialised
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as there are task slots.
+
+    A small table stored as one file is read as one partition; CPU-heavy per-row
+    work (text extraction) would then use one core. Inputs that already have
+    enough partitions, and streams, are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.html import with_page_text, with_page_title
-from scorekit.operators.joins import sized_broadcast
+from scorekit.operators.joins import sized_broadcast, spread_rows
 from scorekit.functions.net import (ipv4_blocked, ipv4_number, ipv6_blocked, url_host, url_scheme,
                                     with_ipv6_hex)
 
@@ -146,7 +146,7 @@ def page_rows(responses: DataFrame, resolutions: DataFrame, max_bytes: int = MAX
     expressions that only run for accepted rows, and responses stored twice are
     dropped on the extracted records, which are far smaller than the bodies.
     """
-    decided = url_decisions(responses, resolutions, allow_private)
+    decided = url_decisions(spread_rows(responses), resolutions, allow_private)
     accepted = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     reason = F.coalesce(F.col("reason"), F.when(~accepted, F.lit("status")))
     rows = decided.withColumn("reason", reason).withColumn("allowed", reason.isNull())
