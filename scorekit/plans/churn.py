@@ -343,12 +343,15 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
     best setting is refitted on all training lines and kept.
 
     Per fold, the featurizer is fitted once and its output cached; the forests of
-    all settings are then fitted concurrently (``parallelism`` at a time, by default
-    one per task slot), each a distributed MLlib job.
+    all settings are then fitted and scored concurrently (``parallelism`` at a time,
+    by default one per task slot), each a distributed MLlib job; a thread holds one
+    model at a time.
     """
     import math
     parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
-    folds = checkpoint_spread(fold_lines(spark, data_dir, k))
+    # Many forests train at once here, so the folds keep their natural partitioning:
+    # spreading each fit over every core as well would only add scheduling overhead.
+    folds = fold_lines(spark, data_dir, k).checkpoint()
     combos = grid_params(grid)
     numeric = numeric_columns(folds)
     cats = list(ROLES.categorical)
@@ -368,16 +371,14 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
         prepared = featurizer.transform(fit_part).withColumn(ROLES.label, F.col(ROLES.label).cast("double")).cache()
         evaluated = featurizer.transform(eval_part).cache()
 
-        def run(i: int):
-            rf = forest(params_of(combos[i]), n_features, label=ROLES.label)
-            m = rf.fit(prepared)
-            scored = m.transform(evaluated).select(
+        def fit_and_score(i: int):
+            model = forest(params_of(combos[i]), n_features, label=ROLES.label).fit(prepared)
+            scored = model.transform(evaluated).select(
                 ROLES.label, vector_to_array("probability").getItem(1).alias("score"))
-            row = roc_auc(scored, [], label=ROLES.label).collect()[0]
-            return i, row["roc_auc"]
+            return i, roc_auc(scored, [], label=ROLES.label).collect()[0]["roc_auc"]
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for i, auc in pool.map(run, range(len(combos))):
+            for i, auc in pool.map(fit_and_score, range(len(combos))):
                 aucs[(i, f)] = auc
         prepared.unpersist()
         evaluated.unpersist()
