@@ -122,25 +122,28 @@ def weighted_scores(counts: DataFrame, by: list[str]) -> DataFrame:
                       F.col("f1").alias("f1_w"))
 
 
-def score_counts(scored: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def score_counts(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
+                 materialise: bool = True) -> DataFrame:
     """Positives and negatives per group and distinct score.
 
-    Checkpointed: everything after it (ranges, totals, prefix sums) reads this
-    table, which has one row per distinct score, so the scored rows are scanned once.
+    Checkpointed by default: everything after it (ranges, totals, prefix sums)
+    reads this table, which has one row per distinct score, so the scored rows are
+    scanned once. Callers whose input is already cached may skip the write.
     """
-    return scored.groupBy(*by, score).agg(
+    counts = scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg")).checkpoint()
+        F.count_if(F.col(label) == 0).alias("neg"))
+    return counts.checkpoint() if materialise else counts
 
 
 def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
-            n_buckets: int = SCORE_BUCKETS) -> DataFrame:
+            n_buckets: int = SCORE_BUCKETS, materialise: bool = True) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; null when a class is absent.
 
     positives, negatives and roc_auc per group. Scores are expected in [0, 1]
     for an even spread over buckets; any other values are still exact.
     """
-    return roc_auc_from_counts(score_counts(scored, by, label, score), by, score, n_buckets)
+    return roc_auc_from_counts(score_counts(scored, by, label, score, materialise), by, score, n_buckets)
 
 
 def roc_auc_from_counts(per_score: DataFrame, by: list[str], score: str = "score",

@@ -375,7 +375,7 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
             model = forest(params_of(combos[i]), n_features, label=ROLES.label).fit(prepared)
             scored = model.transform(evaluated).select(
                 ROLES.label, vector_to_array("probability").getItem(1).alias("score"))
-            return i, roc_auc(scored, [], label=ROLES.label).collect()[0]["roc_auc"]
+            return i, roc_auc(scored, [], label=ROLES.label, materialise=False).collect()[0]["roc_auc"]
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             for i, auc in pool.map(fit_and_score, range(len(combos))):
