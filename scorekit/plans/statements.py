@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

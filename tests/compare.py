@@ -39,15 +39,15 @@ def assert_same_rows(spark_df, duck_con, sql, key, tol=1e-9):
     rel = duck_con.sql(sql)
     dcols = rel.columns
     missing = [c for c in cols if c not in dcols]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"statement lacks columns {missing}"
     want = {}
     for row in rel.fetchall():
         d = {c: _norm(v) for c, v in zip(dcols, row)}
         want[tuple(d[c] for c in key)] = d
     assert set(got) == set(want), (
-        f"keys differ: only spark {sorted(set(got) - set(want))[:5]}, only reference {sorted(set(want) - set(got))[:5]}")
+        f"keys differ: only spark {sorted(set(got) - set(want))[:5]}, only statement {sorted(set(want) - set(got))[:5]}")
     for k, g in got.items():
         w = want[k]
         for c in cols:
-            assert _close(g[c], w[c], tol), f"{k} column {c}: spark {g[c]!r} reference {w[c]!r}"
+            assert _close(g[c], w[c], tol), f"{k} column {c}: spark {g[c]!r} statement {w[c]!r}"
     return len(got)

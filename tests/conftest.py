@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection."""
 
 from __future__ import annotations
 

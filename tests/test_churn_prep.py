@@ -7,7 +7,7 @@ import os
 import pytest
 
 from scorekit.plans import churn
-from scorekit.plans.reference import reference_sql
+from scorekit.plans.statements import duckdb_statement
 
 from compare import assert_same_rows
 from conftest import data_root, duckdb_for
@@ -44,11 +44,11 @@ def _bag(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,key,_", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, name, key, _, folder):
+def test_matches_statement(spark, name, key, _, folder):
     data_dir = os.path.join(data_root(), folder)
     result = getattr(churn, name)(spark, data_dir)
     con = duckdb_for(data_dir)
-    sql = reference_sql(name)
+    sql = duckdb_statement(name)
     if key is None:
         # No key: compare as bags of rows (repeated lines stay repeated).
         got = _bag(tuple(r) for r in result.collect())
