@@ -270,8 +270,11 @@ def trained_model(spark: SparkSession, data_dir: str):
 
 def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model = trained_model(spark, data_dir)
-    save_model(model, "churn_model", CONFIGURED_CUTOFF)
-    scored = score_positive(model, split).checkpoint()
+    # Saving the model and scoring the lines are independent Spark jobs: run them side by side.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        saved = pool.submit(save_model, model, "churn_model", CONFIGURED_CUTOFF)
+        scored = score_positive(model, split).checkpoint()
+        saved.result()
     return split_metrics(scored, ["split"], CONFIGURED_CUTOFF)
 
 
