@@ -252,9 +252,8 @@ def split_metrics(scored: DataFrame, by: list[str], cutoff: float) -> DataFrame:
             .select(*by, "n", "accuracy", "roc_auc", "precision_w", "recall_w", "f1_w"))
 
 
-def save_model(model: PipelineModel, name: str, cutoff: float) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, name: str, cutoff: float) -> str:
     """Save a fitted pipeline with its decision cutoff as a new version under the shared folder."""
-    spark = SparkSession.getActiveSession()
     path = new_version_path(spark, name)
     model.write().save(f"{path}/model")
     spark.createDataFrame([(float(cutoff),)], "cutoff double").coalesce(1).write.json(f"{path}/cutoff")
@@ -272,7 +271,7 @@ def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model = trained_model(spark, data_dir)
     # Saving the model and scoring the lines are independent Spark jobs: run them side by side.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        saved = pool.submit(save_model, model, "churn_model", CONFIGURED_CUTOFF)
+        saved = pool.submit(save_model, spark, model, "churn_model", CONFIGURED_CUTOFF)
         scored = score_positive(model, split).checkpoint()
         saved.result()
     return split_metrics(scored, ["split"], CONFIGURED_CUTOFF)
@@ -282,7 +281,7 @@ def churn_fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default forest on the training lines, keep it, and list its features
     with their importances."""
     _, model = trained_model(spark, data_dir)
-    path = save_model(model, "churn_forest", CONFIGURED_CUTOFF)
+    path = save_model(spark, model, "churn_forest", CONFIGURED_CUTOFF)
     names = model.stages[0].feature_names()
     importances = model.stages[1].featureImportances.toArray().tolist()
     rows = [(i, n, float(v), path, model.stages[1].getNumTrees) for i, (n, v) in enumerate(zip(names, importances))]
@@ -403,7 +402,7 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
                     c["n_estimators"], float(mean), float(std), rank, best))
     best_combo = next(combos[i] for i, r in enumerate(out) if r[-1])
     model = _fit(folds, params_of(best_combo))
-    save_model(model, "churn_grid_best", CONFIGURED_CUTOFF)
+    save_model(spark, model, "churn_grid_best", CONFIGURED_CUTOFF)
     schema = ("max_depth int, max_features string, min_samples_leaf int, min_samples_split int, "
               "n_estimators int, mean_auc double, std_auc double, rank int, best boolean")
     return spark.createDataFrame(out, schema)
@@ -419,7 +418,7 @@ def churn_threshold_tune(spark: SparkSession, data_dir: str, metric: str = "f1")
     best = best_threshold(threshold_sweep(val_scored, [], label=ROLES.label), [], metric).collect()[0]
     tuned, val_metric = float(best["threshold"]), float(best["value"])
     refit = _fit(lines.filter(F.col("split").isin("fit", "val")), missing_category="mode")
-    save_model(refit, "churn_tuned_model", tuned)
+    save_model(spark, refit, "churn_tuned_model", tuned)
     test_scored = score_positive(refit, lines.filter(F.col("split") == "test"))
     y = F.col(ROLES.label)
     aggs = []
