@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from scorekit.llm.components import connected_components
 from scorekit.llm.tables import materialise, whole_groups
-from scorekit.llm.words import mix, shingles, slices, split_words
+from scorekit.llm.words import mix, ranges, shingles, slices, split_words
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -120,7 +120,7 @@ class InvertedLists:
         mean = max(2.0, float(lengths.mean()))
         n_long = min(needed - 1, int(needed / (0.1 * np.log2(mean) + 1)))
         short, long = order[:size - n_long], order[size - n_long:]
-        merged = np.sort(self.members[_ranges(starts[short], lengths[short])])
+        merged = np.sort(self.members[ranges(starts[short], lengths[short])])
         if not len(merged):
             return merged
         edge = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]]))
@@ -137,12 +137,6 @@ class InvertedLists:
         return found[100 * times >= min_percent * (size + self.sizes[found] - times)]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges one after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def link_forest(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
     """Links that join each set to the one it was found from.
 

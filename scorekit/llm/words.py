@@ -159,3 +159,9 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         whole[there] += h[words.first[short[there]] + k] * _PLACE[k]
     out[at[short]] = whole + count[short].astype(np.uint64)
     return mix(out), at
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``start .. start + length - 1``, one range after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
