@@ -8,6 +8,7 @@ words of every document. No token ids are kept.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from scorekit.llm.words import hash_spans, slices, split_words, text_bytes
 
 #: The most frequent words, whose counts every task holds: 6 MB of hashes and counts.
 FREQUENT_WORDS = 1 << 19
-_VOCABULARY_SLICE = 8 << 20
+_ENCODED_AT_ONCE = 1000
 
 
 def load_tokenizer(tokenizer_json: str):
@@ -40,7 +41,7 @@ def drops_white_space(tokenizer) -> bool:
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, limit=_VOCABULARY_SLICE):
+        for part in slices(batch):
             words = split_words(part.column("text"), fold_case=False)
             _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
             text = words.data.tobytes()
@@ -50,13 +51,17 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _pieces(tokenizer_json):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark's tasks fill the cores
         tokenizer = load_tokenizer(tokenizer_json.value)
         for batch in batches:
             data, at = text_bytes(batch.column("word"))
-            encoded = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
+            pieces: list[int] = []
+            for start in range(0, batch.num_rows, _ENCODED_AT_ONCE):
+                words = batch.column("word").slice(start, _ENCODED_AT_ONCE).to_pylist()
+                pieces += [len(e) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(hash_spans(data, at[:-1], at[1:], fold_case=False).view(np.int64)), batch.column("n"),
-                pa.array([len(e) for e in encoded], pa.int64())], ["word", "n", "pieces"])
+                pa.array(pieces, pa.int64())], ["word", "n", "pieces"])
     return run
 
 
