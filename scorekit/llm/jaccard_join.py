@@ -10,10 +10,10 @@ How the work is spread over a cluster:
 1. Each text becomes a small record: the size of its shingle set, a 128-bit digest of the
    set and up to ``SKETCH_KEYS`` keys, the smallest shingle of each slice of the hash range.
    Equal sets collapse to one node here, so exact copies cost nothing further.
-2. Nodes with a common key form a search unit. A pair at the threshold misses every one of
-   its keys with a probability of about 0.2^24; sets no larger than the number of keys
-   are keyed by all their shingles. Units with the same members are searched once, and
-   units too large for one task are searched as pairs of parts.
+2. Nodes with a common key among the first ``UNIT_KEYS`` form a search unit. A pair at the
+   threshold misses all of these with a probability of about 0.2^12; sets no larger than the
+   number of keys are keyed by all their shingles. Units with the same members are searched
+   once, and units too large for one task are searched as pairs of parts.
 3. Inside a unit the search walks from document to document and takes every linked one
    out of the unit, so a large group of copies doesn't cost the square of its size. It
    returns one link per document found, not all pairs.
@@ -36,8 +36,12 @@ from scorekit.llm.words import mix, ranges, shingles, slices, split_words
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SKETCH_KEYS = 24
+UNIT_KEYS = 12
 #: Shingles that one search unit holds at most: 32 MB of hashes.
 UNIT_SHINGLES = 4_000_000
+_SMALL_UNIT = 24
+_SAMPLE = 64
+_LONG_LIST = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,14 +52,14 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def sketch_keys(shingle_set: np.ndarray) -> np.ndarray:
+    """The smallest shingle of each slice of the hash range, 0 for an empty slice; of a set
+    with fewer shingles than slices, all of them."""
     if len(shingle_set) <= SKETCH_KEYS:
         return shingle_set
     smallest = np.zeros(SKETCH_KEYS, np.uint64)
-    filled = np.zeros(SKETCH_KEYS, bool)
     slice_of = (mix(shingle_set) % np.uint64(SKETCH_KEYS)).astype(np.int64)
     smallest[slice_of[::-1]] = shingle_set[::-1]
-    filled[slice_of] = True
-    return smallest[filled]
+    return smallest
 
 
 def _sketches(size: int):
@@ -97,28 +101,27 @@ class InvertedLists:
         self._fill(self.token_of, members, len(tokens))
 
     def _fill(self, tokens: np.ndarray, members: np.ndarray, n_tokens: int) -> None:
-        order = np.argsort(tokens, kind="stable")
-        self.members = members[order]
+        """Lists one after another, each in member order; ``places`` makes a member of a list
+        one number, so that many lists can be probed in one binary search."""
+        self.places = np.sort(tokens * len(self.sizes) + members)
+        self.members = self.places % len(self.sizes)
         self.list_at = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=n_tokens))])
 
     def keep(self, wanted: np.ndarray) -> None:
         """Shorten the lists to the members marked in ``wanted``."""
-        tokens = np.repeat(np.arange(len(self.list_at) - 1), np.diff(self.list_at))
-        stay = wanted[self.members]
-        members = self.members[stay]
-        self.list_at = np.concatenate([[0], np.cumsum(np.bincount(tokens[stay], minlength=len(self.list_at) - 1))])
-        self.members = members
+        places = self.places[wanted[self.members]]
+        self._fill(places // len(self.sizes), places % len(self.sizes), len(self.list_at) - 1)
 
     def search(self, query: int, min_percent: int) -> np.ndarray:
         """Members of the lists whose set links with the set of ``query``, itself included."""
         size = int(self.sizes[query])
         tokens = self.token_of[self.token_at[query]:self.token_at[query + 1]]
-        starts, ends = self.list_at[tokens], self.list_at[tokens + 1]
-        lengths = ends - starts
+        starts = self.list_at[tokens]
+        lengths = self.list_at[tokens + 1] - starts
         needed = -(-size * min_percent // 100)
         order = np.argsort(lengths, kind="stable")
         mean = max(2.0, float(lengths.mean()))
-        n_long = min(needed - 1, int(needed / (0.1 * np.log2(mean) + 1)))
+        n_long = min(needed - 1, int(needed / (0.1 * np.log2(mean) + 1)), int((lengths > _LONG_LIST).sum()))
         short, long = order[:size - n_long], order[size - n_long:]
         merged = np.sort(self.members[ranges(starts[short], lengths[short])])
         if not len(merged):
@@ -128,12 +131,10 @@ class InvertedLists:
         fits = (times >= needed - n_long) & (100 * self.sizes[found] >= min_percent * size) \
             & (100 * size >= min_percent * self.sizes[found])
         found, times = found[fits], times[fits]
-        for k in long[::-1]:
-            if not len(found):
-                break
-            one = self.members[starts[k]:ends[k]]
-            if len(one):
-                times += one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+        if len(found) and n_long:
+            wanted = (tokens[long, None] * len(self.sizes) + found).ravel()
+            at = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
+            times = times + (self.places[at] == wanted).reshape(n_long, -1).sum(axis=0)
         return found[100 * times >= min_percent * (size + self.sizes[found] - times)]
 
 
@@ -166,12 +167,38 @@ def link_forest(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int
     return forest
 
 
+def possible_partners(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
+    """Which sets of a unit may link with another one.
+
+    Sizes must be close enough. In small units the smallest hashes must overlap as well: of
+    ``_SAMPLE`` they share about four fifths in a linked pair, and less than a third never in
+    practice.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes)
+    near = 100 * sizes[order][:-1] >= min_percent * sizes[order][1:]
+    likely = np.zeros(len(sets), bool)
+    likely[order[:-1][near]] = likely[order[1:][near]] = True
+    if len(sets) > _SMALL_UNIT:
+        return likely
+    members, likely = np.flatnonzero(likely).tolist(), np.zeros(len(sets), bool)
+    samples = {k: set(sets[k][:_SAMPLE].tolist()) for k in members}
+    for i, a in enumerate(members):
+        for b in members[i + 1:]:
+            if not (likely[a] and likely[b]) and 3 * len(samples[a] & samples[b]) >= min(len(samples[a]), len(samples[b])):
+                likely[a] = likely[b] = True
+    return likely
+
+
 def _search(min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in whole_groups(batches, "unit"):
-            nodes = unit.column("node").to_numpy()
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in unit.column("shingles")]
-            forest = np.array(link_forest(sets, min_percent), np.int64).reshape(-1, 2)
+            likely = np.flatnonzero(possible_partners(sets, min_percent))
+            if not len(likely):
+                continue
+            nodes = unit.column("node").to_numpy()[likely]
+            forest = np.array(link_forest([sets[k] for k in likely], min_percent), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(nodes[forest[:, 0]]), pa.array(nodes[forest[:, 1]])], ["a", "b"])
     return run
 
@@ -202,12 +229,14 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def _links(texts: DataFrame, nodes: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    keyed = nodes.select("node", "n_shingles", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+    keyed = nodes.select("node", "n_shingles", F.size(F.array_remove("keys", 0)).alias("n_keys"),
+                         F.posexplode("keys").alias("slice", "key")).where("key <> 0")
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialise(keyed.join(shared, "key"), "members")
     # A linked pair shares about four fifths of its keys; a sixth leaves a wide margin.
     likely = members.groupBy("node").agg(F.count("*").alias("n"), F.max("n_keys").alias("n_keys")).where("6 * n >= n_keys")
     members = materialise(members.join(likely.select("node"), "node"), "members")
+    members = members.where((F.col("slice") < UNIT_KEYS) | (F.col("n_shingles") <= SKETCH_KEYS))
     lists = (members.groupBy("key")
              .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("mixed"),
                   F.sum(F.xxhash64("node").bitwiseAND(0xFFFFFFFF)).alias("added"), F.sum("n_shingles").alias("total"))
