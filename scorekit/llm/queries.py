@@ -71,12 +71,11 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     records = materialise(read_archive(spark, path).select(
         F.col("page_id").cast(id_type).alias("page_id"), "record_type", F.col("refers_to").cast(id_type).alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("read_digest")), "records")
-    stored = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"), F.col("read_digest").alias("stored_digest"))
-    stored = stored.dropDuplicates(["refers_to"])
-    return records.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"),
-        F.coalesce("read_digest", "stored_digest").alias("payload_digest"), "record_type", "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = records.where("record_type = 'response'").withColumnRenamed("read_digest", "payload_digest")
+    stored = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(stored, "refers_to", "left")
+    return responses.select(*columns).unionByName(revisits.select(*columns))
 
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:

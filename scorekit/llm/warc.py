@@ -7,7 +7,7 @@ orders by segment number and checks against the total length.
 
 Records are separated by a blank line and the next record's version line, so Spark's text
 source cuts the files into records and no task holds a whole file. The writer places chunk
-and segment borders so that this separator never appears inside a record.
+borders so that no version line appears inside a record.
 """
 
 from __future__ import annotations
@@ -29,17 +29,15 @@ SEGMENT_BYTES = 32 << 10
 #: Smaller payloads are always stored: a revisit record would not be shorter.
 MIN_REVISIT_BYTES = 100
 
-_UNSAFE_BORDER = re.compile(rb"\r\n\r\n(?=WARC/1\.1)")
+_INSIDE_VERSION = re.compile(rb"WARC(?=/1\.1)")
 _HEADER = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)", re.M)
 _PARSED = ("record_id string, record_type string, page_id string, url string, refers_to string, payload_digest string, "
            "origin_id string, segment int, total_length long, block binary")
 
 
 def chunked(payload: bytes) -> bytes:
-    """``payload`` in HTTP chunked framing."""
-    borders = {m.end() for m in _UNSAFE_BORDER.finditer(payload)} | set(range(0, len(payload), CHUNK_BYTES)) | {len(payload)}
-    # A chunk that ends in the version line would form the separator with the line break after it.
-    borders = sorted(b - 1 if payload.endswith(VERSION, 0, b) else b for b in borders)
+    """``payload`` in HTTP chunked framing, with a border inside every version line it holds."""
+    borders = sorted({m.end() for m in _INSIDE_VERSION.finditer(payload)} | set(range(0, len(payload), CHUNK_BYTES)) | {len(payload)})
     out = []
     for start, end in zip(borders, borders[1:]):
         if end > start:
@@ -65,15 +63,8 @@ def unchunked(body: bytes) -> bytes | None:
 
 
 def segments(block: bytes, size: int) -> list[bytes]:
-    """``block`` in parts of at most ``size`` bytes, none of which begins with a version line."""
-    parts = []
-    while len(block) > size:
-        cut = size
-        while block.startswith(VERSION, cut):
-            cut -= 1
-        parts.append(block[:cut])
-        block = block[cut:]
-    return [*parts, block]
+    """``block`` in parts of at most ``size`` bytes."""
+    return [block[start:start + size] for start in range(0, len(block), size)]
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
