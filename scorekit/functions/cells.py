@@ -13,7 +13,7 @@ MISSING_TOKENS = (
 )
 
 # A finite decimal in plain or exponent notation, nothing around it.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Label spellings accepted for a 0/1 class, with their codes.
 LABEL_SPELLINGS = {"0": 0, "1": 1, "0.0": 0, "1.0": 1}

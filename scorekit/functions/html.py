@@ -1,138 +1,113 @@
-"""Title and main-text extraction from decoded HTML, as JVM regular expressions.
-
-Rules for the text: scripts, styles, templates and HTML comments are removed;
-the main region is the first ``article``, else ``main``, else ``body``, else the
-whole page; navigation, headers, footers, asides, forms and blocks whose class or
-id names reader comments or adverts are dropped; block tags become line breaks,
-table cells become spaces; other tags are stripped; character references are
-decoded (``&amp;`` last); runs of spaces collapse and blank lines go.
-
-Rules for the title: the first non-empty of the ``og:title`` meta content, the
-``title`` element and the first ``h1`` element (inner tags removed), after decoding
-references and trimming Unicode white space. An element without its closing tag
-counts as absent. Patterns tolerate pages cut off mid-tag.
+"""Title and main text of decoded HTML pages, from one pass over each page.
+
+Text: the content of ``article`` or ``main`` elements where they hold any, else of the whole
+page. Scripts, styles, navigation, page headers, footers, asides, form controls and regions whose
+class or id has a word for reader comments or adverts are left out. Block elements become lines,
+table cells are separated by spaces, and white space is folded.
+
+Title: the first non-empty of the ``og:title`` metadata, the ``title`` element and the first
+``h1``. An element without its end tag counts as absent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import re
+from html import unescape
 
-from scorekit.functions.cells import unicode_trim
-
-# Named character references decoded besides numeric ones, with their characters.
-NAMED_ENTITIES = {
-    "quot": '"', "apos": "'", "lt": "<", "gt": ">", "nbsp": "\u00a0", "copy": "©",
-    "reg": "®", "trade": "™", "middot": "·", "hellip": "…", "mdash": "—",
-    "ndash": "–", "laquo": "«", "raquo": "»", "lsquo": "‘", "rsquo": "’",
-    "ldquo": "“", "rdquo": "”", "bull": "•", "euro": "€", "pound": "£",
-    "yen": "¥", "cent": "¢", "sect": "§", "deg": "°", "times": "×",
-    "divide": "÷", "eacute": "é", "egrave": "è", "aacute": "á", "agrave": "à",
-    "ccedil": "ç", "ntilde": "ñ", "ouml": "ö", "uuml": "ü", "auml": "ä",
-    "szlig": "ß", "amp": "&",
-}
-
-DROPPED_ELEMENTS = ("script", "style", "noscript", "template")
-BOILERPLATE_ELEMENTS = ("nav", "footer", "aside", "header", "form")
-BOILERPLATE_MARKERS = r"comment|advert|sponsor|cookie|\bads?\b|share|related"
-BLOCK_TAGS = ("p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "table",
-              "thead", "tbody", "section", "article", "main", "blockquote", "pre", "hr", "dl", "dt", "dd",
-              "figure", "figcaption", "caption", "address", "body", "html")
-
-
-def _code_point_char(code: Column) -> Column:
-    """The character of a Unicode code point (null outside the valid range)."""
-    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-
-
-def decode_references(text: Column) -> Column:
-    """Decode numeric (decimal and hex) and common named character references."""
-    out = text
-    dec = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,7});"), 1))
-    out = F.aggregate(dec, out, lambda acc, d: F.coalesce(
-        F.replace(acc, F.concat(F.lit("&#"), d, F.lit(";")), _code_point_char(d.cast("long"))), acc))
-    hexes = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#[xX]([0-9a-fA-F]{1,6});"), 1))
-    out = F.aggregate(hexes, out, lambda acc, h: F.coalesce(
-        F.regexp_replace(acc, F.concat(F.lit("&#[xX]"), h, F.lit(";")),
-                         F.coalesce(_code_point_char(F.conv(h, 16, 10).cast("long")), F.lit(""))), acc))
-    for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return out
-
-
-def _element_text(html: Column, tag: str) -> Column:
-    return F.regexp_extract(html, rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>", 1)
-
-
-def _clean_title(raw: Column) -> Column:
-    no_tags = F.regexp_replace(raw, r"(?s)<[^>]*>", "")
-    return F.nullif(unicode_trim(decode_references(no_tags)), F.lit(""))
-
-
-def og_title(html: Column) -> Column:
-    tag = F.regexp_extract(
-        html, r"""(?is)(<meta\b[^>]*\bproperty\s*=\s*["']?og:title["']?[^>]*>)""", 1)
-    double = F.regexp_extract(tag, r'''(?is)\bcontent\s*=\s*"([^"]*)"''', 1)
-    single = F.regexp_extract(tag, r"""(?is)\bcontent\s*=\s*'([^']*)'""", 1)
-    return F.when(tag != "", F.when(double != "", double).otherwise(single))
-
-
-def _main_region(html: Column) -> Column:
-    def region(tag: str) -> Column:
-        closed = F.regexp_extract(html, rf"(?is)<{tag}\b[^>]*>(.*)</{tag}\s*>", 1)
-        open_ = F.regexp_extract(html, rf"(?is)<{tag}\b[^>]*>(.*)$", 1)
-        return F.when(html.rlike(rf"(?i)<{tag}\b"), F.when(closed != "", closed).otherwise(open_))
-    return F.coalesce(region("article"), region("main"), region("body"), html)
-
-
-def strip_markup(html: Column) -> Column:
-    """Main region of a page with boilerplate removed and tags turned into line breaks."""
-    h = F.regexp_replace(html, r"(?s)<!--.*?(-->|$)", " ")
-    for tag in DROPPED_ELEMENTS:
-        h = F.regexp_replace(h, rf"(?is)<{tag}\b[^>]*>.*?(</{tag}\s*>|$)", " ")
-    h = F.regexp_replace(h, r"(?is)<head\b[^>]*>.*?</head\s*>", " ")
-    return h
-
-
-def strip_boilerplate(region: Column) -> Column:
-    h = region
-    for tag in BOILERPLATE_ELEMENTS:
-        h = F.regexp_replace(h, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", "\n")
-    h = F.regexp_replace(
-        h, rf"""(?is)<(div|section|ul|ol|p|span)\b[^>]*\b(class|id)\s*=\s*["'][^"']*({BOILERPLATE_MARKERS})[^"']*["'][^>]*>.*?</\1\s*>""",
-        "\n")
-    h = F.regexp_replace(h, rf"(?i)</?({'|'.join(BLOCK_TAGS)})\b[^>]*>", "\n")
-    h = F.regexp_replace(h, r"(?i)</?(td|th)\b[^>]*>", " ")
-    h = F.regexp_replace(h, r"(?s)<[^>]*>", "")
-    return F.regexp_replace(h, r"<[^>]*$", "")
-
-
-def tidy_text(decoded: Column) -> Column:
-    h = F.regexp_replace(decoded, r"[ \t\x0B\f\r\u00A0]+", " ")
-    h = F.regexp_replace(h, r" ?\n[ \n]*", "\n")
-    return F.coalesce(unicode_trim(h), F.lit(""))
-
-
-def with_page_text(df: DataFrame, html_col: str, out_col: str) -> DataFrame:
-    """Add the main readable text of ``html_col`` as ``out_col``.
-
-    Each stage is its own projection so an expensive expression is computed once
-    and not copied into every place that reads it.
-    """
-    return (df.withColumn("_pt_clean", strip_markup(F.col(html_col)))
-            .withColumn("_pt_region", _main_region(F.col("_pt_clean")))
-            .withColumn("_pt_plain", strip_boilerplate(F.col("_pt_region")))
-            .withColumn("_pt_decoded", decode_references(F.col("_pt_plain")))
-            .withColumn(out_col, tidy_text(F.col("_pt_decoded")))
-            .drop("_pt_clean", "_pt_region", "_pt_plain", "_pt_decoded"))
-
-
-def with_page_title(df: DataFrame, html_col: str, url_col: str, out_col: str) -> DataFrame:
-    """Add the page title of ``html_col`` (the URL when there is none) as ``out_col``."""
-    html = F.col(html_col)
-    staged = df.select("*", og_title(html).alias("_tt_og"), _element_text(html, "title").alias("_tt_title"),
-                       _element_text(html, "h1").alias("_tt_h1"))
-    return (staged.withColumn(out_col, F.coalesce(_clean_title(F.col("_tt_og")), _clean_title(F.col("_tt_title")),
-                                                  _clean_title(F.col("_tt_h1")), F.col(url_col)))
-            .drop("_tt_og", "_tt_title", "_tt_h1"))
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from scorekit.functions.markup import CLOSE, OPEN, RAW, TEXT, VOID, attributes, scan
+
+INLINE = frozenset((
+    "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
+    "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr",
+))
+LEFT_OUT = frozenset(("nav", "footer", "aside", "select", "button", "template", "dialog", "head"))
+#: Words in class names and ids of regions with reader comments or adverts.
+SIDE_WORDS = frozenset(("comment", "comments", "replies", "disqus", "ad", "ads", "advert", "adverts", "advertisement"))
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _left_out(tag: str, content: str, in_main: bool) -> bool:
+    if tag in LEFT_OUT or tag == "header" and not in_main:
+        return True
+    if tag in ("html", "body", "main", "article") or "=" not in content:
+        return False
+    found = attributes(content)
+    words = {w.lower() for w in _WORD.findall(f"{found.get('class', '')} {found.get('id', '')}")}
+    return bool(words & SIDE_WORDS) and not words & {"no", "has", "with", "without"}
+
+
+def page_content(html: str) -> tuple[str | None, str]:
+    """``(title, text)`` of a page; the title is None when the page has none."""
+    whole: list[str] = []
+    main: list[str] = []
+    titles: dict[str, str] = {}
+    opened: list[tuple[str, bool, bool]] = [("", False, False)]   # element, left out, in the main part
+    depth: dict[str, int] = {}
+    raw = ""
+    heading: list[str] | None = None
+    for kind, tag, content in scan(html):
+        _, out, in_main = opened[-1]
+        if kind == TEXT:
+            if heading is not None:
+                heading.append(content)
+            if not out:
+                (main if in_main else whole).append(content)
+        elif kind == RAW:
+            raw = content
+        elif kind == OPEN:
+            if tag == "meta" and "og:title" not in titles:
+                found = attributes(content)
+                if found.get("property", "").lower() == "og:title":
+                    titles["og:title"] = found.get("content", "")
+            if tag == "h1" and heading is None and "h1" not in titles:
+                heading = []
+            if tag not in INLINE and not out:
+                (main if in_main else whole).append(" " if tag in ("td", "th") else "\n")
+            if tag not in VOID:
+                in_main = in_main or tag in ("article", "main")
+                opened.append((tag, out or _left_out(tag, content, in_main), in_main))
+                depth[tag] = depth.get(tag, 0) + 1
+        elif kind == CLOSE:
+            if tag == "title":
+                titles.setdefault("title", raw)
+            if tag == "h1" and heading is not None:
+                titles.setdefault("h1", "".join(heading))
+                heading = None
+            while depth.get(tag):
+                last = opened.pop()[0]
+                depth[last] -= 1
+                if last == tag:
+                    break
+            if tag not in INLINE and tag not in ("td", "th"):
+                (main if opened[-1][2] or tag in ("article", "main") else whole).append("\n")
+    title = next((t for t in (unescape(titles.get(k, "")).strip() for k in ("og:title", "title", "h1")) if t), None)
+    return title, _lines(main) or _lines(whole)
+
+
+def _lines(parts: list[str]) -> str:
+    """White space in the page's source doesn't break lines; only the marks between parts do."""
+    text = "".join(p if p == "\n" else " ".join(("x" + unescape(p) + "x").split())[1:-1] for p in parts)
+    return "\n".join(line for line in (" ".join(one.split()) for one in text.split("\n")) if line)
+
+
+@F.pandas_udf(StructType([StructField("title", StringType()), StructField("text", StringType())]))
+def page_title_and_text(pages: pd.Series) -> pd.DataFrame:
+    """Title and text of each page, null for null pages. The text is also null where a page
+    can't be read, so that callers can fall back to its source."""
+    def content(html):
+        if html is None:
+            return None, None
+        try:
+            return page_content(html)
+        except (ValueError, IndexError, RecursionError, MemoryError):
+            return None, None
+    return pd.DataFrame([content(html) for html in pages], columns=["title", "text"])
+
+
+def title_or_url(title: Column, url: Column) -> Column:
+    return F.coalesce(title, url)

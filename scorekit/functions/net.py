@@ -34,7 +34,7 @@ BLOCKED_IPV6 = ("2001::/23", "2001:db8::/32", "2002::/16")
 ALLOWED_IPV6 = ("2001:1::1/128", "2001:1::2/128", "2001:3::/32", "2001:4:112::/48", "2001:20::/28", "2001:30::/28")
 
 IPV4_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}$"
+IPV4_PATTERN = rf"^{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\z"
 SCHEME_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
 

@@ -62,6 +62,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def list_versions(spark: SparkSession, table: str) -> list[str]:
     """Complete versions of an output table, oldest first."""
     base = output_dir(spark, table)

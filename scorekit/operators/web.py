@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.html import with_page_text, with_page_title
+from scorekit.functions.html import page_title_and_text, title_or_url
 from scorekit.operators.joins import sized_broadcast, spread_rows
 from scorekit.functions.net import (ipv4_blocked, ipv4_number, ipv6_blocked, url_host, url_scheme,
                                     with_ipv6_hex)
@@ -156,11 +156,11 @@ def page_rows(responses: DataFrame, resolutions: DataFrame, max_bytes: int = MAX
                        F.when(ok, decode_utf8(cap["capped"])).alias("_html"),
                        F.when(ok, cap["truncated"]).alias("truncated"),
                        F.when(ok, cap["bytes_read"]).alias("bytes_read"))
-    rows = with_page_text(with_page_title(rows, "_html", "url", "title"), "_html", "text")
+    rows = rows.withColumn("_page", page_title_and_text("_html"))
     records = rows.select(
         "response_id", "url", "fetched_at", "allowed", "reason",
-        F.when(ok, F.col("title")).alias("title"),
-        F.when(ok, F.coalesce(F.col("text"), F.substring("_html", 1, FALLBACK_CHARS))).alias("text"),
+        F.when(ok, title_or_url(F.col("_page.title"), F.col("url"))).alias("title"),
+        F.when(ok, F.coalesce(F.col("_page.text"), F.substring("_html", 1, FALLBACK_CHARS))).alias("text"),
         "truncated", "bytes_read")
     return records.dropDuplicates(["response_id"]) if dedupe else records
 

@@ -9,7 +9,7 @@ from scorekit.io import read_latest, read_table, scoped, write_and_reload
 from scorekit.operators.web import (MAX_BYTES, cap_body, decode_utf8, latest_per_url, page_json,
                                     page_records as build_page_records, page_rows,
                                     read_responses)
-from scorekit.functions.html import with_page_text, with_page_title
+from scorekit.functions.html import page_title_and_text, title_or_url
 
 PAGE_STORE = "page_store"
 
@@ -39,11 +39,13 @@ def decode_bodies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_page_title(_decoded(spark, data_dir), "html", "url", "title").select("response_id", "url", "title")
+    pages = _decoded(spark, data_dir).withColumn("page", page_title_and_text("html"))
+    return pages.select("response_id", "url", title_or_url(F.col("page.title"), F.col("url")).alias("title"))
 
 
 def extract_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_page_text(_decoded(spark, data_dir), "html", "text").select("response_id", "url", "text")
+    pages = _decoded(spark, data_dir).withColumn("page", page_title_and_text("html"))
+    return pages.select("response_id", "url", F.col("page.text").alias("text"))
 
 
 def page_records(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,

@@ -21,12 +21,15 @@ def read_csv_export(spark: SparkSession, path: str, key: str = "customer_id") ->
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(path)
-    header = spark.read.option("header", True).csv(path).columns
+    # Quotes inside a quoted cell are doubled, and a quoted cell may hold line breaks.
+    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=True)
+    header = reader.csv(path).columns
     schema = StructType([StructField(c, StringType()) for c in header])
     # Cells keep their text; an empty cell reads as null, which typing treats like ''.
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    df = reader.schema(schema).csv(path)
     if key in df.columns:
-        df = df.withColumn(key, F.col(key).cast("bigint"))
+        # Exports that passed through a float column write whole numbers as 2.0.
+        df = df.withColumn(key, F.expr(f"try_cast(regexp_replace(trim(`{key}`), '[.]0*$', '') AS BIGINT)"))
     return df
 
 

@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import output_dir, read_latest, scoped, table_path, write_version
+from scorekit.io import is_folder, output_dir, read_latest, scoped, table_path, write_version
 from scorekit.operators.metrics import accuracy_expr, confusion_counts
 from scorekit.operators.models import apply_cutoff, score_positive
 from scorekit.operators.runs import GROUP, apply_run_cutoffs
@@ -24,8 +24,6 @@ from scorekit.operators.search import normalise_hits
 from scorekit.operators.web import page_rows, url_decisions
 from scorekit.sources.churn import SOURCE_COL, typed_lines
 
-DEDUPE_HORIZON = "8 days"
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table read as a file stream, with the schema of its current files.
@@ -36,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -97,15 +95,12 @@ def search_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page records as responses arrive in the store (in stored_at order).
 
-    A response stored twice is identical, stored_at included, so deduplication
-    within an eight-day event-time horizon is exact and its state stays bounded.
+    A response adds nothing when it is stored again, however late: seen ids are kept
+    in the state store, so files may arrive in any order.
     """
     _use_rocksdb(spark)
     out, ckpt = _paths(spark, "page_records_stream", data_dir)
-    responses = (stream_table(spark, data_dir, "fetch_responses")
-                 .withColumn("_event", F.col("stored_at").cast("timestamp"))
-                 .withWatermark("_event", DEDUPE_HORIZON)
-                 .dropDuplicatesWithinWatermark(["response_id"]).drop("_event"))
+    responses = stream_table(spark, data_dir, "fetch_responses").dropDuplicates(["response_id"])
     resolutions = spark.read.parquet(table_path(data_dir, "host_resolutions"))
     records = page_rows(responses, resolutions, dedupe=False).drop("fetched_at")
     _append(records, out, ckpt)
@@ -118,8 +113,8 @@ def page_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy per run and split, kept current as scores arrive.
 
-    Re-sent repeats are identical (scored_at included) and are dropped within an
-    eight-day event-time horizon; rows without a usable score go to a quarantine
+    Re-sent repeats add nothing, however late: seen (run, customer) keys are kept in the
+    state store, so files may arrive in any order. Rows without a usable score go to a quarantine
     sink. The running totals live in the state store and every micro-batch
     rewrites the full current table as a new version.
     """
@@ -130,9 +125,7 @@ def run_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.col("score").isNotNull() & ~F.isnan("score")
     _append(raw.filter(~usable), q_out, q_ckpt)
 
-    deduped = (raw.filter(usable).withColumn("_event", F.col("scored_at").cast("timestamp"))
-               .withWatermark("_event", DEDUPE_HORIZON)
-               .dropDuplicatesWithinWatermark(["run_id", "customer_id"]).drop("_event"))
+    deduped = raw.filter(usable).dropDuplicates(["run_id", "customer_id"])
     clean = deduped.withColumn("split", F.lower(F.trim(F.col("split"))))
     run_log = spark.read.parquet(table_path(data_dir, "run_log"))
     counts = confusion_counts(apply_run_cutoffs(clean, run_log), GROUP)

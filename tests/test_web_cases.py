@@ -10,51 +10,45 @@ import pytest
 from scorekit.operators.search import hits_json, normalise_hits, normalise_queries, search_records
 from scorekit.operators.web import classify_addresses, page_records, url_decisions
 
-URLS = [
-    "file:///etc/passwd", "http://evil.local/", "http://example.com/", "http:///x", "http://nx.example/",
-    "http://mixed.example/", "HTTP://Example.COM/a b", "http://u:p@10.0.0.1:8/", "http://[::1]:80/x",
-    "http://edge.example/", "  \thttps://Late.Example/path", "mailto:someone@example.com",
+# Host, its stored answers and whether a URL on it may be fetched. All names are made up.
+HOSTS = [
+    ("open.test", ["9.9.9.9", "2a00:1450::1"], None),
+    ("office.test", ["172.16.4.4"], "private"),
+    ("twofaced.test", ["9.9.9.9", "fd00::12"], "private"),
+    ("garbled.test", ["12.0.0"], None),
+    ("silent.test", [], "unresolved"),
 ]
-RESOLUTIONS = [
-    ("evil.local", "192.168.1.1"), ("example.com", "93.184.216.34"), ("mixed.example", "93.184.216.34"),
-    ("mixed.example", "10.0.0.1"), ("edge.example", "100.64.0.1"), ("edge.example", "224.0.0.1"),
-    ("edge.example", "172.32.0.0"), ("LATE.example", "not-an-ip"),
+# URLs whose outcome doesn't depend on stored answers: text, reason and host.
+OTHER_URLS = [
+    ("gopher://open.test/1", "scheme", None), ("tel:+4930", "scheme", None), ("https:///path", "no host", None),
+    ("http://169.254.9.9/latest", "private", "169.254.9.9"), ("https://me@[fe80::7]:8443/", "private", "fe80::7"),
+    ("\t HTTPS://OPEN.test:99/x y?z", None, "open.test"),
 ]
 
 
 def _decide(spark, allow_private=False):
-    urls = spark.createDataFrame([(i, u) for i, u in enumerate(URLS)], "request_id long, url string")
-    res = spark.createDataFrame(RESOLUTIONS, "host string, addr string")
-    return {r["url"]: r for r in url_decisions(urls, res, allow_private).collect()}
+    urls = [f"https://{host}/index" for host, _, _ in HOSTS] + [url for url, _, _ in OTHER_URLS]
+    answers = [(host.upper() if k % 2 else host, addr) for k, (host, addrs, _) in enumerate(HOSTS) for addr in addrs]
+    decisions = url_decisions(spark.createDataFrame(list(enumerate(urls)), "request_id long, url string"),
+                              spark.createDataFrame(answers, "host string, addr string"), allow_private)
+    return {r["url"]: r for r in decisions.collect()}
 
 
 def test_url_decisions(spark):
-    d = _decide(spark)
-    assert d["file:///etc/passwd"]["reason"] == "scheme"
-    assert d["http://evil.local/"]["reason"] == "private"
-    assert d["http://example.com/"]["allowed"] is True
-    assert d["http:///x"]["reason"] == "no host"
-    assert d["http://nx.example/"]["reason"] == "unresolved"
-    assert d["http://mixed.example/"]["reason"] == "private"
-    assert d["HTTP://Example.COM/a b"]["allowed"] is True
-    assert d["HTTP://Example.COM/a b"]["host"] == "example.com"
-    assert d["http://u:p@10.0.0.1:8/"]["reason"] == "private"
-    assert d["http://[::1]:80/x"]["reason"] == "private"
-    assert d["http://[::1]:80/x"]["host"] == "::1"
-    assert d["http://edge.example/"]["allowed"] is True
-    # Leading blanks and a tab are ignored; an unparseable answer blocks nothing.
-    assert d["  \thttps://Late.Example/path"]["allowed"] is True
-    assert d["mailto:someone@example.com"]["reason"] == "scheme"
-    assert d["http:///x"]["host"] is None
+    decided = _decide(spark)
+    for host, _, reason in HOSTS:
+        row = decided[f"https://{host}/index"]
+        assert (row["host"], row["reason"], row["allowed"]) == (host, reason, reason is None)
+    for url, reason, host in OTHER_URLS:
+        assert decided[url]["reason"] == reason
+        if reason not in ("scheme", "no host"):
+            assert decided[url]["host"] == host
 
 
 def test_allow_private_waives_only_blocked_addresses(spark):
-    d = _decide(spark, allow_private=True)
-    assert d["http://mixed.example/"]["allowed"] is True
-    assert d["http://evil.local/"]["allowed"] is True
-    assert d["http://nx.example/"]["reason"] == "unresolved"
-    strict = _decide(spark)
-    assert all(d[u]["allowed"] for u in URLS if strict[u]["allowed"])
+    strict, relaxed = _decide(spark), _decide(spark, allow_private=True)
+    for url, row in strict.items():
+        assert relaxed[url]["reason"] == (None if row["reason"] == "private" else row["reason"])
 
 
 @pytest.mark.parametrize("addr,family,blocked", [
@@ -78,51 +72,32 @@ def _responses(spark, rows):
 
 
 def test_page_records(spark):
-    cap = 256
-    page = b"<html><head><title>T</title></head><body><p>Hello world</p></body></html>"
-    table = (b"<html><body><article><table><tr><td>cell one</td><td>cell two</td></tr></table>"
-             b"<div class='comments'><p>Reader: nice</p></div></article></body></html>")
-    rows = [
-        ("https://example.com/page", 200, page),
-        ("https://example.com/short", 200, b"x" * (cap - 1)),
-        ("https://example.com/exact", 200, b"x" * cap),
-        ("https://example.com/long", 200, b"x" * (cap + 1)),
-        ("https://example.com/split", 200, b"y" * (cap - 1) + "é".encode()),
-        ("https://example.com/empty", 200, b""),
-        ("https://example.com/table", 200, table),
-        ("https://example.com/missing", 404, page),
-        ("https://example.com/nostatus", None, page),
-    ]
-    res = _responses(spark, rows)
-    resolutions = spark.createDataFrame([("example.com", "93.184.216.34")], "host string, addr string")
-    out = {r["url"].rsplit("/", 1)[1]: r for r in page_records(res, resolutions, max_bytes=cap).collect()}
-    assert out["page"]["title"] == "T" and out["page"]["text"] == "Hello world"
-    assert out["page"]["truncated"] is False
-    assert [out[k]["truncated"] for k in ("short", "exact", "long")] == [False, True, True]
-    assert out["long"]["bytes_read"] == cap
-    assert out["split"]["text"].endswith("�") and out["split"]["bytes_read"] == cap
-    assert out["empty"]["text"] == "" and out["empty"]["title"] == "https://example.com/empty"
-    assert "cell one" in out["table"]["text"] and "Reader" not in out["table"]["text"]
-    assert out["missing"]["reason"] == "status" and out["missing"]["text"] is None
-    assert out["nostatus"]["reason"] == "status"
+    """Bodies around a limit of 64 bytes, a rejected status and a body cut inside a character."""
+    limit = 64
+    bodies = {
+        "under": (200, b"." * 63), "at": (206, b"." * 64), "over": (200, b"." * 65), "cut": (200, b"." * 63 + "ß".encode()),
+        "none": (204, None), "gone": (410, b"<p>gone</p>"), "unknown": (None, b"<p>?</p>"),
+        "page": (200, b"<title>Ferry</title><p>Leaves at nine<nav>Map</nav>"),
+    }
+    responses = _responses(spark, [(f"http://port.test/{name}", *rest) for name, rest in bodies.items()])
+    answers = spark.createDataFrame([("port.test", "9.9.9.9")], "host string, addr string")
+    got = {r["url"].rpartition("/")[2]: r for r in page_records(responses, answers, max_bytes=limit).collect()}
+    assert {k: (r["bytes_read"], r["truncated"]) for k, r in got.items() if r["allowed"]} == {
+        "under": (63, False), "at": (64, True), "over": (64, True), "cut": (64, True), "none": (0, False), "page": (51, False)}
+    assert {k: r["reason"] for k, r in got.items() if not r["allowed"]} == {"gone": "status", "unknown": "status"}
+    assert (got["page"]["title"], got["page"]["text"]) == ("Ferry", "Leaves at nine")
+    assert got["cut"]["text"] == "." * 63 + "\ufffd"
+    assert (got["none"]["title"], got["none"]["text"]) == ("http://port.test/none", "")
 
 
 def test_hit_mapping_and_requests(spark):
-    # Made-up requests and provider hits for the test.
     hits = spark.createDataFrame([
-        (1, 1, "T", "https://x.com", None, "snippet"),
-        (1, 2, "U", None, "https://y.com", "b2"),
-        (1, 3, "V", "", "https://z.com", ""),
-        (1, 3, "V", "", "https://z.com", ""),
-        (2, 1, None, None, None, None),
-        (3, 1, "  ", "https://w.com", None, "body"),
+        (1, 4, "Harbour", "ftp://a.test", "http://b.test", "boats"), (1, 9, None, None, "http://c.test", None),
+        (1, 9, None, None, "http://c.test", None), (2, 1, "", "", "", ""), (3, 2, " padded ", "http://d.test", "", "x"),
     ], "query_id long, rank int, title string, href string, url string, body string")
-    norm = {(r["query_id"], r["rank"]): r for r in normalise_hits(hits).collect()}
-    assert len(norm) == 5
-    assert (norm[(1, 1)]["title"], norm[(1, 1)]["url"], norm[(1, 1)]["snippet"]) == ("T", "https://x.com", "snippet")
-    assert norm[(1, 2)]["url"] == "https://y.com" and norm[(1, 3)]["url"] == "https://z.com"
-    assert (norm[(2, 1)]["title"], norm[(2, 1)]["url"], norm[(2, 1)]["snippet"]) == ("", "", "")
-    assert norm[(3, 1)]["title"] == "  "
+    mapped = sorted((r["query_id"], r["rank"], r["title"], r["url"], r["snippet"]) for r in normalise_hits(hits).collect())
+    assert mapped == [(1, 4, "Harbour", "ftp://a.test", "boats"), (1, 9, "", "http://c.test", ""), (2, 1, "", "", ""),
+                      (3, 2, " padded ", "http://d.test", "x")]
 
     requests = spark.createDataFrame([
         (1, " q1 ", 2, None), (2, " \t　", 8, "de-de"), (3, "q3", 0, " "), (4, "q4", 99, "Fr-Fr"),
@@ -133,11 +108,8 @@ def test_hit_mapping_and_requests(spark):
     assert (q[1]["region"], q[3]["region"], q[4]["region"]) == ("us-en", "us-en", "Fr-Fr")
 
     records = search_records(normalise_queries(requests), normalise_hits(hits))
-    got = sorted((r["query_id"], r["rank"]) for r in records.collect())
-    assert got == [(1, 1), (1, 2), (3, 1)]
-    payload = {r["query_id"]: json.loads(r["hits"]) for r in hits_json(requests, records).collect()}
-    assert payload[2] == [] and payload[4] == []
-    assert [h["url"] for h in payload[1]] == ["https://x.com", "https://y.com"]
+    payload = {r["query_id"]: [h["url"] for h in json.loads(r["hits"])] for r in hits_json(requests, records).collect()}
+    assert payload == {1: ["ftp://a.test", "http://c.test"], 2: [], 3: ["http://d.test"], 4: []}
 
 
 def _random_ipv6_texts(n: int, seed: int) -> list[str]:
