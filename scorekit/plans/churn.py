@@ -345,9 +345,9 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
     best setting is refitted on all training lines and kept.
 
     Per fold, the featurizer is fitted once and its output cached; the forests of
-    all settings are then fitted and scored concurrently (``parallelism`` at a time,
-    by default one per task slot), each a distributed MLlib job; a thread holds one
-    model at a time.
+    all distinct settings are then fitted and scored concurrently (``parallelism`` at a
+    time, by default one per task slot), each a distributed MLlib job, and one grouped
+    AUC measures all their scores.
     """
     import math
     parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
@@ -364,6 +364,14 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
                             min_samples_leaf=c["min_samples_leaf"], min_samples_split=c["min_samples_split"],
                             max_features=mf if mf == "sqrt" else float(mf), seed=SEED)
 
+    # Settings that MLlib can't tell apart share a forest.
+    first_like: dict[tuple, int] = {}
+    same_as = []
+    for i, c in enumerate(combos):
+        p = params_of(c)
+        same_as.append(first_like.setdefault((p.n_estimators, p.depth(), p.min_instances(), p.max_features), i))
+    distinct = sorted(set(same_as))
+
     aucs: dict[tuple[int, int], float] = {}
     for f in range(k):
         fit_part = folds.filter(F.col("fold") != f)
@@ -372,16 +380,19 @@ def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRI
         n_features = len(featurizer.feature_names())
         prepared = featurizer.transform(fit_part).withColumn(ROLES.label, F.col(ROLES.label).cast("double")).cache()
         evaluated = featurizer.transform(eval_part).cache()
+        scores = new_version_path(spark, "churn_grid_scores")
 
-        def fit_and_score(i: int):
+        def fit_and_score(i: int) -> None:
             model = forest(params_of(combos[i]), n_features, label=ROLES.label).fit(prepared)
-            scored = model.transform(evaluated).select(
-                ROLES.label, vector_to_array("probability").getItem(1).alias("score"))
-            return i, roc_auc(scored, [], label=ROLES.label, materialise=False).collect()[0]["roc_auc"]
+            score = vector_to_array("probability").getItem(1).alias("score")
+            model.transform(evaluated).select(ROLES.label, score).write.parquet(f"{scores}/setting={i}")
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for i, auc in pool.map(fit_and_score, range(len(combos))):
-                aucs[(i, f)] = auc
+            list(pool.map(fit_and_score, distinct))
+        for row in roc_auc(spark.read.parquet(scores), ["setting"], label=ROLES.label).collect():
+            for i, first in enumerate(same_as):
+                if first == row["setting"]:
+                    aucs[(i, f)] = row["roc_auc"]
         prepared.unpersist()
         evaluated.unpersist()
 

@@ -103,3 +103,12 @@ def test_churn_stream_equals_batch_scoring(spark, sf001, trained):
     assert again.count() == streamed.count()
     batch = churn.score_customers(churn.valid_lines(spark, sf001), model, churn.CONFIGURED_CUTOFF)
     assert _same(again, batch.select(*again.columns))
+
+
+def test_grid_search_ranks_settings_and_keeps_one_best(spark, sf0001):
+    grid = {"max_depth": [None, 3], "max_features": ["sqrt"], "min_samples_leaf": [20], "min_samples_split": [2, 32], "n_estimators": [5]}
+    rows = churn.churn_grid_search(spark, sf0001, grid=grid).collect()
+    assert [(r["max_depth"], r["min_samples_split"]) for r in rows] == [(None, 2), (None, 32), (3, 2), (3, 32)]
+    assert rows[0]["mean_auc"] == rows[1]["mean_auc"] and rows[2]["mean_auc"] == rows[3]["mean_auc"]
+    assert [r["rank"] for r in rows] == [1 + sum(o["mean_auc"] > r["mean_auc"] for o in rows) for r in rows]
+    assert [r["best"] for r in rows].count(True) == 1 and next(r for r in rows if r["best"])["rank"] == 1
