@@ -115,13 +115,6 @@ def classification_report(counts: DataFrame, by: list[str]) -> DataFrame:
             .select(*by, "_r.row_label", "_r.precision", "_r.recall", "_r.f1", "_r.support"))
 
 
-def weighted_scores(counts: DataFrame, by: list[str]) -> DataFrame:
-    """The support-weighted precision, recall and F1 of the report, one row per group."""
-    rep = classification_report(counts, by).filter(F.col("row_label") == "weighted avg")
-    return rep.select(*by, F.col("precision").alias("precision_w"), F.col("recall").alias("recall_w"),
-                      F.col("f1").alias("f1_w"))
-
-
 def score_counts(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
                  materialise: bool = True) -> DataFrame:
     """Positives and negatives per group and distinct score.

@@ -118,7 +118,3 @@ def split_drift(valid: DataFrame, roles: ChurnColumns, first: str, second: str)
     cat_rows = tvd.select("feature", F.lit("categorical").alias("kind"), F.lit(None).cast("double").alias("value_a"),
                           F.lit(None).cast("double").alias("value_b"), "distance")
     return numeric_rows.unionByName(cat_rows)
-
-
-def ceil_share(n: int, share: float) -> int:
-    return math.ceil(round(share * n, 9))
