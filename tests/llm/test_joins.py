@@ -7,11 +7,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from made_up import made_up_words, odd_documents
 from scorekit.llm.components import connected_components
 from scorekit.llm.jaccard_join import jaccard_components, link_forest
 from scorekit.llm.neighbours import nearest_neighbours
 from scorekit.llm.repeated_passages import align, chain_matches, remove_passages, repeated_passages
-from tests.llm.conftest import made_up_words
 
 
 def _components(ids, linked) -> dict:

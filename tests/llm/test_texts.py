@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from made_up import made_up_words, odd_documents
 from scorekit.llm import decontamination, licences, mixing, quality
 from scorekit.llm.token_counts import count_tokens, load_tokenizer
 from scorekit.llm.words import shingles, slices, split_words
-from tests.llm.conftest import made_up_words
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR is not set")
