@@ -3,7 +3,6 @@ between exports and distribution drift between them."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
