@@ -12,6 +12,7 @@ table and a failed job leaves the previous version in place.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -44,11 +45,27 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scoped(table: str, data_dir: str) -> str:
-    """A table name tied to one input folder, so stores fed from different inputs stay apart."""
-    import hashlib
-    digest = hashlib.md5(os.path.realpath(data_dir).encode()).hexdigest()[:12]
-    return f"{table}-{digest}"
+def scoped(spark: SparkSession, table: str, data_dir: str) -> str:
+    """A table name tied to one input folder, so stores fed from different inputs stay apart.
+
+    The folder's full address counts: ``/data``, ``/data/`` and ``file:///data`` are one folder.
+    """
+    fs, jpath, _ = _hadoop_fs(spark, data_dir)
+    return f"{table}-{_digest(fs.makeQualified(jpath).toString())}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()[:12]
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file of the table at ``path`` is added, removed or rewritten."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    files, seen = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return _digest("\n".join(sorted(seen)))
 
 
 def output_dir(spark: SparkSession, table: str) -> str:
@@ -88,6 +105,12 @@ def new_version_path(spark: SparkSession, table: str) -> str:
     return f"{output_dir(spark, table)}/v={stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make a version that was written in several parts visible to readers."""
+    fs, _, jvm = _hadoop_fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")).close()
+
+
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and return its path."""
     path = new_version_path(df.sparkSession, table)

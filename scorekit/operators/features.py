@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MISSING_CATEGORY = "nan"
+#: Exact medians order about ``4 / BRACKET_ACCURACY`` of a column's values.
+BRACKET_ACCURACY = 10_000
 
 
 def _unpivot(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
@@ -36,20 +38,55 @@ def fit_medians(df: DataFrame, numeric: list[str], approx_accuracy: int | None =
 
     Exact by default (the mean of the two middle values for an even count).
     With ``approx_accuracy`` the median is a value of the column whose rank is
-    within ``n / approx_accuracy`` of the middle, for columns too large for an exact pass.
+    within ``n / approx_accuracy`` of the middle, from one pass.
     """
-    aggs = []
-    for i, c in enumerate(numeric):
-        aggs.append(F.count(c).alias(f"n{i}"))
-        if approx_accuracy:
-            aggs.append(F.percentile_approx(c, 0.5, approx_accuracy).cast("double").alias(f"m{i}"))
-        else:
-            aggs.append(F.median(c).cast("double").alias(f"m{i}"))
-    row = df.agg(*aggs)
-    stacked = row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n_present"), F.col(f"m{i}").alias("median"))
-        for i, c in enumerate(numeric)])).alias("_s")).select("_s.*")
-    return stacked.filter(F.col("n_present") > 0)
+    schema = "column_name string, n_present long, median double"
+    spark = df.sparkSession
+    if not numeric:
+        return spark.createDataFrame([], schema)
+    if approx_accuracy:
+        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(numeric)],
+                     *[F.percentile_approx(c, 0.5, approx_accuracy).cast("double").alias(f"m{i}")
+                       for i, c in enumerate(numeric)]).first()
+        return spark.createDataFrame([(c, row[f"n{i}"], row[f"m{i}"]) for i, c in enumerate(numeric) if row[f"n{i}"]],
+                                     schema)
+    # Approximate quantiles just below and above the middle bracket it. Only the distinct
+    # values between them are ordered; those below are merely counted.
+    near = F.lit(2.0 / BRACKET_ACCURACY)
+    row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(numeric)],
+                 *[F.percentile_approx(c, F.array(0.5 - near, 0.5 + near), BRACKET_ACCURACY).alias(f"b{i}")
+                   for i, c in enumerate(numeric)]).first()
+    brackets = {c: (float(row[f"b{i}"][0]), float(row[f"b{i}"][1])) for i, c in enumerate(numeric) if row[f"n{i}"]}
+    counts = {c: row[f"n{i}"] for i, c in enumerate(numeric)}
+    medians = _middle_values(df, brackets, counts)
+    missed = {c: (float("-inf"), float("inf")) for c in brackets if c not in medians}
+    if missed:
+        medians |= _middle_values(df, missed, counts)
+    return spark.createDataFrame([(c, counts[c], medians[c]) for c in brackets], schema)
+
+
+def _middle_values(df: DataFrame, brackets: dict[str, tuple[float, float]], counts: dict[str, int]) -> dict[str, float]:
+    """Exact median of each column whose middle lies inside its bracket; others are left out."""
+    if not brackets:
+        return {}
+    cells = []
+    for c, (low, high) in brackets.items():
+        value = F.col(c).cast("double")
+        # Null stands for "below the bracket" and sorts first.
+        cells.append(F.when(value <= high, F.struct(
+            F.lit(c).alias("column_name"), F.when(value >= low, value).alias("value"),
+            F.lit((counts[c] + 1) // 2).alias("lower"), F.lit(counts[c] // 2 + 1).alias("upper"))))
+    runs = (df.select(F.explode(F.array_compact(F.array(*cells))).alias("_c")).select("_c.*")
+            .groupBy("column_name", "value", "lower", "upper").agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("column_name").orderBy(F.asc_nulls_first("value")))
+    ranked = runs.withColumn("last", upto).withColumn("first", F.col("last") - F.col("n") + 1)
+
+    def at(rank: str):
+        return F.max(F.when(F.col(rank).between(F.col("first"), F.col("last")), F.col("value")))
+
+    middle = ranked.groupBy("column_name").agg(at("lower").alias("a"), at("upper").alias("b"))
+    return {r["column_name"]: r["a"] * 0.5 + r["b"] * 0.5 for r in middle.collect()
+            if r["a"] is not None and r["b"] is not None}
 
 
 def fit_scaling(df: DataFrame, medians: dict[str, float]) -> DataFrame:

@@ -9,10 +9,13 @@ is never sorted in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.operators.ranking import below_sums, unit_bucket
+from scorekit.operators.joins import sized_broadcast
+from scorekit.operators.ranking import below_sums, edge_bucket, quantile_bucket, quantiles
 
 SCORE_BUCKETS = 1024
 
@@ -46,12 +49,13 @@ def f1_expr() -> Column:
 
 def balanced_accuracy_expr() -> Column:
     """Mean recall over the classes present among the labels, as one fraction."""
-    pos = F.col("tp") + F.col("fn")
-    neg = F.col("tn") + F.col("fp")
-    both = (F.col("tp") * neg + F.col("tn") * pos).cast("double") / (2 * pos * neg).cast("double")
+    # Doubles: the products of two counts may not fit a BIGINT.
+    pos = (F.col("tp") + F.col("fn")).cast("double")
+    neg = (F.col("tn") + F.col("fp")).cast("double")
+    both = (F.col("tp") * neg + F.col("tn") * pos) / (2 * pos * neg)
     return (F.when((pos > 0) & (neg > 0), both)
-            .when(pos > 0, F.col("tp").cast("double") / pos.cast("double"))
-            .when(neg > 0, F.col("tn").cast("double") / neg.cast("double")))
+            .when(pos > 0, F.col("tp") / pos)
+            .when(neg > 0, F.col("tn") / neg))
 
 
 METRIC_EXPRS = {
@@ -133,8 +137,7 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
             n_buckets: int = SCORE_BUCKETS, materialise: bool = True) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half; null when a class is absent.
 
-    positives, negatives and roc_auc per group. Scores are expected in [0, 1]
-    for an even spread over buckets; any other values are still exact.
+    positives, negatives and roc_auc per group.
     """
     return roc_auc_from_counts(score_counts(scored, by, label, score, materialise), by, score, n_buckets)
 
@@ -142,7 +145,7 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "label", score: str =
 def roc_auc_from_counts(per_score: DataFrame, by: list[str], score: str = "score",
                         n_buckets: int = SCORE_BUCKETS) -> DataFrame:
     """ROC AUC from a per-(group, distinct score) table of ``pos`` and ``neg`` counts."""
-    below = below_sums(per_score, by, score, ["neg"], unit_bucket(F.col(score), n_buckets))
+    below = below_sums(per_score, by, score, ["neg"], quantile_bucket(per_score, score, n_buckets))
     term = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.col("neg").cast("double") / 2.0)
     agg = below.groupBy(*by).agg(
         F.sum("pos").cast("long").alias("positives"),
@@ -172,7 +175,7 @@ def _curve_base(scored: DataFrame, by: list[str], label: str, score: str, n_buck
     if not by:
         return _curve_base(scored.withColumn("_all", F.lit(0)), ["_all"], label, score, n_buckets).drop("_all")
     per_score = score_counts(scored, by, label, score)
-    below = below_sums(per_score, by, score, ["pos", "neg"], unit_bucket(F.col(score), n_buckets))
+    below = below_sums(per_score, by, score, ["pos", "neg"], quantile_bucket(per_score, score, n_buckets))
     totals = per_score.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (below.join(totals, on=by, how="inner")
             .withColumn("tp", F.col("P") - F.col("pos_below"))
@@ -234,13 +237,18 @@ def score_histogram(scored: DataFrame, by: list[str], label: str = "label", scor
 
 
 def roc_auc_binned(scored: DataFrame, by: list[str], label: str = "label", score: str = "score",
-                   n_bins: int = 4096) -> DataFrame:
+                   n_bins: int = 1024) -> DataFrame:
     """Approximate ROC AUC from per-bin counts, for score tables too large to group by
-    distinct score. Pairs inside one bin count one half, so the error is bounded by the
-    share of positive-negative pairs that share a bin. The per-bin table has at most
-    ``n_bins`` rows per group and is the only thing ordered."""
-    b = unit_bucket(F.col(score), n_bins)
-    bins = scored.withColumn("_b", b).groupBy(*by, "_b").agg(
+    distinct score. Each group's bins hold about equal shares of its rows, wherever its scores
+    lie. Pairs inside one bin count one half, so the error is about ``1 / n_bins`` at most.
+    The per-bin table has at most ``n_bins`` rows per group and is the only thing ordered."""
+    if not by:
+        return roc_auc_binned(scored.withColumn("_all", F.lit(0)), ["_all"], label, score, n_bins).drop("_all")
+    step = max(1, math.isqrt(n_bins))
+    edges = scored.groupBy(*by).agg(quantiles(score, n_bins).alias("_edges")).withColumn(
+        "_coarse", F.filter("_edges", lambda _, i: (i + 1) % step == 0))
+    b = edge_bucket(F.col(score), F.col("_edges"), F.col("_coarse"), step)
+    bins = scored.join(sized_broadcast(edges), on=by).withColumn("_b", b).groupBy(*by, "_b").agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     term = F.col("pos").cast("double") * (F.coalesce(F.sum("neg").over(w), F.lit(0)).cast("double")

@@ -9,6 +9,8 @@ many tasks. Results are exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,34 @@ def hex_bucket(hex_col: Column, digits: int = HEX_BUCKET_DIGITS) -> Column:
     return F.substring(hex_col, 1, digits)
 
 
-def unit_bucket(value: Column, n_buckets: int) -> Column:
-    """Order-preserving bucket of a value expected in [0, 1]; outliers go to the edges."""
-    b = F.floor(value * F.lit(float(n_buckets))).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(n_buckets - 1))
+def quantiles(value: str, n_buckets: int) -> Column:
+    """Aggregate: about evenly spaced quantiles of ``value``, the inner edges of ``n_buckets``."""
+    shares = ", ".join(f"{i / n_buckets!r}D" for i in range(1, max(n_buckets, 2)))
+    return F.expr(f"percentile_approx(CAST(`{value}` AS DOUBLE), array({shares}), {max(100, 4 * n_buckets)})")
+
+
+def edge_bucket(value: Column, edges: Column, coarse: Column, step: int) -> Column:
+    """Number of ``edges`` below ``value``. ``coarse`` holds every ``step``-th edge and is
+    searched first, so about two times ``step`` edges are looked at and not all of them."""
+    skipped = F.size(F.filter(coarse, lambda edge: edge < value)) * step
+    return skipped + F.size(F.filter(F.slice(edges, skipped + 1, step), lambda edge: edge < value))
+
+
+def quantile_bucket(df: DataFrame, value: str, n_buckets: int) -> Column:
+    """Order-preserving bucket of ``value`` with edges taken from ``df``.
+
+    Wherever the values lie, no bucket gets much more than its share of distinct ones.
+    The edges (one number per bucket) are the only values brought to the driver.
+    """
+    edges = df.agg(quantiles(value, n_buckets)).first()[0] or []
+    step = max(1, math.isqrt(n_buckets))
+
+    def constant(numbers: list[float]) -> Column:
+        # One literal text: Catalyst folds the split and the cast once, before any row is read.
+        texts = F.split(F.lit(",".join(map(repr, numbers))), ",") if numbers else F.array()
+        return texts.cast("array<double>")
+
+    return edge_bucket(F.col(value), constant(edges), constant(edges[step - 1::step]), step)
 
 
 def below_sums(df: DataFrame, by: list[str], value: str, sums: list[str], bucket: Column,

@@ -8,9 +8,12 @@ and is only scanned and aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import DoubleType, MapType, StringType
 
 from scorekit.operators.metrics import (accuracy_expr, classification_report, confusion_from_counts,
                                         roc_auc_from_counts, score_counts)
@@ -18,6 +21,9 @@ from scorekit.operators.models import apply_cutoff
 
 DEFAULT_CUTOFF = 0.146465
 GROUP = ["run_id", "split"]
+# Whole strings and other text up to a number ($1), then the number ($2), each match going on
+# where the last one ended, so digits inside strings are never taken for numbers.
+UNQUOTED_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9\-]++)*+)(-?[0-9][0-9.eE+\-]*)'
 
 
 def clean_scores(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,10 +52,55 @@ def apply_run_cutoffs(clean: DataFrame, run_log: DataFrame) -> DataFrame:
             .select("run_id", "split", "customer_id", "label", "score", "threshold", "prediction"))
 
 
-def parse_params(params_json) -> "F.Column":
+def parse_params(params_json: Column) -> Column:
     """A JSON object of parameters as a string map: numbers as written, strings
-    unquoted, JSON null as null."""
-    return F.from_json(params_json, MapType(StringType(), StringType()))
+    unquoted, JSON null as null.
+
+    The JSON reader would rewrite numbers (``1e-3`` as ``0.001``), so they are put in quotes
+    first. Objects that hold arrays or other objects are read as they are.
+    """
+    quoted = F.regexp_replace(params_json, UNQUOTED_NUMBER, '$1"$2"')
+    flat = ~params_json.rlike(r"^\s*\{[\s\S]*[\[{]")
+    return F.from_json(F.when(flat, quoted).otherwise(params_json), MapType(StringType(), StringType()))
+
+
+def prediction_changes(predictions: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per run with a previous one in its experiment: test customers in both, those whose
+    prediction was put right or spoiled, and the two-sided sign-test probability of so uneven a change."""
+    order = Window.partitionBy("experiment").orderBy("run")
+    pairs = (run_log.select("experiment", "run", "run_id").distinct()
+             .withColumn("previous_run", F.lag("run").over(order)).withColumn("previous_id", F.lag("run_id").over(order))
+             .filter(F.col("previous_id").isNotNull()))
+    test = predictions.filter("split = 'test'").select("run_id", "customer_id", (F.col("prediction") == F.col("label")).alias("right"))
+    now = test.join(F.broadcast(pairs.select("run_id", "previous_id")), on="run_id")  # the log has one line per run
+    before = test.select(F.col("run_id").alias("previous_id"), "customer_id", F.col("right").alias("was_right"))
+    changes = now.join(before, on=["previous_id", "customer_id"]).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("right") & ~F.col("was_right")).alias("fixed"),
+        F.count_if(~F.col("right") & F.col("was_right")).alias("broken"))
+    counts = pairs.join(changes, on="run_id", how="left").na.fill(0, ["n", "fixed", "broken"])
+    return counts.select("experiment", "run", "previous_run", "n", "fixed", "broken",
+                         _sign_test("fixed", "broken").alias("p_value"))
+
+
+@F.pandas_udf(DoubleType())
+def _sign_test(fixed: pd.Series, broken: pd.Series) -> pd.Series:
+    """min(1, 2 P(X <= min)) for X binomial with fixed + broken trials of chance 1/2.
+
+    Terms are added from the largest down until they no longer count.
+    """
+    def probability(a: int, b: int) -> float:
+        n, k = a + b, min(a, b)
+        if a == b:
+            return 1.0
+        term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+        total = 0.0
+        while k >= 0 and term > total * 1e-17:
+            total += term
+            term *= k / (n - k + 1)
+            k -= 1
+        return min(1.0, 2 * total)
+
+    return pd.Series([probability(int(a), int(b)) for a, b in zip(fixed, broken)], dtype="float64")
 
 
 def journal_rows(clean: DataFrame, run_log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.operators.metrics import METRIC_EXPRS, normalise_metric, score_counts, with_metrics
-from scorekit.operators.ranking import below_sums, unit_bucket
+from scorekit.operators.ranking import below_sums, quantile_bucket
 
 DEFAULT_GRID = 199
 RANGE_GRID_CAP = 50
@@ -62,7 +62,7 @@ def threshold_sweep(scored: DataFrame, by: list[str], label: str = "label", scor
                               F.lit(0).cast("long").alias("neg"), F.lit(True).alias("_cand"))
     merged = (per_score.unionByName(cands).groupBy(*by, "_v")
               .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("_cand").alias("_cand")))
-    below = below_sums(merged, by, "_v", ["pos", "neg"], unit_bucket(F.col("_v"), SWEEP_BUCKETS))
+    below = below_sums(merged, by, "_v", ["pos", "neg"], quantile_bucket(per_score, "_v", SWEEP_BUCKETS))
     totals = per_score.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     swept = (below.filter("_cand").join(totals, on=by, how="inner")
              .select(*by, F.col("_v").alias("threshold"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.functions.html import page_title_and_text, title_or_url
-from scorekit.operators.joins import sized_broadcast, spread_rows
+from scorekit.operators.joins import drop_repeats, sized_broadcast, spread_rows
 from scorekit.functions.net import (ipv4_blocked, ipv4_number, ipv6_blocked, url_host, url_scheme,
                                     with_ipv6_hex)
 
@@ -92,7 +92,7 @@ def url_decisions(urls: DataFrame, resolutions: DataFrame, allow_private: bool =
     """Every URL row with host (null when empty), allowed and the first failing reason.
 
     The URL rows never move: the per-host policy (one row per resolved host) is
-    broadcast to them when its row count is within bounds, else joined by host.
+    broadcast to them when its size is within bounds, else joined by host.
     A host that is itself an IP address is judged by that address alone.
     """
     screened = screen_urls(urls, url_col)
@@ -109,12 +109,27 @@ def url_decisions(urls: DataFrame, resolutions: DataFrame, allow_private: bool =
             .drop("_host_reason", "_resolved", "scheme", "family", "blocked"))
 
 
+def fetch_worklist(urls: DataFrame, resolutions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Distinct allowed URLs without a successful response: host, requests and the first of
+    them, attempts made so far and the status of the latest one."""
+    queued = url_decisions(urls, resolutions).filter("allowed").groupBy("url").agg(
+        F.first("host").alias("host"), F.count(F.lit(1)).alias("requests"),
+        F.min("requested_at").alias("first_requested_at"))
+    tried = responses.groupBy("url").agg(
+        F.count_distinct("response_id").alias("attempts"),
+        F.max_by("status", F.struct("fetched_at", "response_id")).cast("int").alias("last_status"),
+        F.max(F.coalesce(F.col("status").between(200, 299), F.lit(False))).alias("_done"))
+    return (queued.join(tried, on="url", how="left").filter(~F.coalesce("_done", F.lit(False)))
+            .select("url", "host", "requests", "first_requested_at",
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"))
+
+
 # ---------------------------------------------------------------- pages
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
     """One row per response id: accepted on a 2xx status; a null body reads as empty."""
-    one = responses.dropDuplicates(["response_id"])
+    one = drop_repeats(responses, "response_id")
     return one.select(
         "response_id", "url", "status", "fetched_at",
         F.coalesce(F.col("status").between(200, 299), F.lit(False)).alias("accepted"),

@@ -8,25 +8,31 @@ Jobs that leave tables or models behind write them under ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from scorekit.io import checkpoint_spread, new_version_path, read_table, write_and_reload, write_version
+from scorekit.functions.cells import present, unicode_trim
+from scorekit.io import (checkpoint_spread, list_versions, mark_complete, new_version_path, read_table,
+                         write_and_reload, write_version)
 from scorekit.operators.features import (ChurnFeaturizer, fit_medians, fit_modes, fit_scaling,
                                          fit_vocabulary)
 from scorekit.operators.metrics import (METRIC_EXPRS, accuracy_expr, classification_report,
                                         confusion_counts, normalise_metric, roc_auc)
 from scorekit.operators.models import ForestParams, apply_cutoff, fit_pipeline, forest, score_positive
+from scorekit.operators.labels import apply_label_codes, fit_label_codes
 from scorekit.operators.profiles import column_profile, row_audit, source_overlap, split_drift
 from scorekit.operators.splits import number_copies, stratified_assign, stratified_folds
 from scorekit.operators.thresholds import best_threshold, threshold_sweep
+from scorekit.plans.runs import experiment_best_run
+from scorekit.sources.csv import read_csv_exports
 from scorekit.sources.churn import (DEFAULT_COLUMNS, SOURCE_COL, labelled_rows, load_sources,
                                     typed_lines, union_sources)
 
@@ -38,6 +44,7 @@ TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 N_FOLDS = 3
 CONFIGURED_CUTOFF = 0.146465
+DECISION_SCHEMA = "cutoff double, label_words array<string>"
 DEFAULT_FOREST = ForestParams(n_estimators=100, max_depth=10, seed=SEED)
 WEIGHTED_FOREST = ForestParams(n_estimators=5, max_depth=6, min_samples_leaf=50, min_samples_split=50,
                                max_features="sqrt", seed=SEED)
@@ -136,6 +143,17 @@ def churn_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def churn_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and churn rate per gender, subscription type and contract length, with all
+    subtotals (null: any value). Spellings that differ in case or outer white space are one segment."""
+    lines = churn_labelled_rows(spark, data_dir).dropDuplicates([SOURCE_COL, ROLES.key])
+    segments = lines.select(ROLES.label, *[
+        F.coalesce(F.lower(unicode_trim(F.col(c))), F.lit("nan")).alias(c) for c in ROLES.categorical])
+    return (segments.cube(*ROLES.categorical)
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum(ROLES.label).cast("long").alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("customers")))
+
+
 def churn_encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the label on valid labelled lines, its class code and line count."""
     from scorekit.functions.cells import parse_label
@@ -147,6 +165,40 @@ def churn_encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("raw", parse_label(F.col("raw")).alias("code"), "n"))
 
 
+# ---------------------------------------------------------------- CSV exports
+
+
+def import_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Exports kept as CSV files, by source name, stacked by column name as text; missing cells are null."""
+    stacked = union_sources(read_csv_exports(spark, paths), ROLES)
+    return stacked.select(*[c if c in ROLES.excluded else present(F.col(c)).alias(c) for c in stacked.columns])
+
+
+def train_from_csv(spark: SparkSession, paths: dict[str, str], test_share: float = TEST_SHARE, seed: int = SEED,
+                   cutoff: float = CONFIGURED_CUTOFF) -> DataFrame:
+    """Train and test the forest on CSV exports whose label is a word; one row per split and class.
+
+    Classes are numbered in the sorted order of the training words, and the second one is
+    the positive class. The model is kept with its cutoff and words as ``churn_csv_model``.
+    """
+    with_word = replace(ROLES, excluded=(*ROLES.excluded, "word"))
+    stacked = union_sources(read_csv_exports(spark, paths), ROLES)
+    worded = stacked.withColumn("word", present(F.col(ROLES.label))).withColumn(ROLES.label, F.lit(None).cast("string"))
+    valid = typed_lines(worded, with_word).filter("invalid_column IS NULL AND word IS NOT NULL").drop("invalid_column", ROLES.label)
+    lines = number_copies(valid, [SOURCE_COL, ROLES.key]).checkpoint()
+    split = stratified_assign(lines, "word", LINE_KEY, test_share, seed, salt="holdout", kept_name="train", held_name="test")
+    codes = fit_label_codes(split.filter("split = 'train'"), "word")
+    coded = checkpoint_spread(apply_label_codes(split, "word", codes, out=ROLES.label))
+    train = coded.filter("split = 'train'").drop("word")
+    model = _fit(train, replace(DEFAULT_FOREST, seed=seed))
+    save_model(spark, model, "churn_csv_model", cutoff, list(codes))
+    scored = score_positive(model, coded).withColumn("prediction", apply_cutoff(F.col("score"), F.lit(cutoff)))
+    report = classification_report(confusion_counts(scored, ["split"], label=ROLES.label), ["split"])
+    words = spark.createDataFrame([(word, code, str(code)) for word, code in codes.items()], "label string, code int, row_label string")
+    return report.join(F.broadcast(words), on="row_label").select(
+        "split", "label", "code", "support", "precision", "recall", "f1")
+
+
 # ---------------------------------------------------------------- splits
 
 
@@ -239,7 +291,7 @@ def _fit(train: DataFrame, params: ForestParams = DEFAULT_FOREST, missing_catego
                         params, missing_category, weight)
 
 
-def split_metrics(scored: DataFrame, by: list[str], cutoff: float) -> DataFrame:
+def split_metrics(scored: DataFrame, by: list[str], cutoff: float | Column) -> DataFrame:
     """n, accuracy, roc_auc and weighted precision, recall and F1 per group."""
     pred = scored.withColumn("prediction", apply_cutoff(F.col("score"), F.lit(cutoff)))
     counts = confusion_counts(pred, by, label=ROLES.label)
@@ -252,14 +304,38 @@ def split_metrics(scored: DataFrame, by: list[str], cutoff: float) -> DataFrame:
             .select(*by, "n", "accuracy", "roc_auc", "precision_w", "recall_w", "f1_w"))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, name: str, cutoff: float) -> str:
-    """Save a fitted pipeline with its decision cutoff as a new version under the shared folder."""
+def save_model(spark: SparkSession, model: PipelineModel, name: str, cutoff: float,
+               label_words: list[str] | None = None) -> str:
+    """Save a fitted pipeline with its decision cutoff, and the words its classes stand for,
+    as a new version under the shared folder."""
     path = new_version_path(spark, name)
     model.write().save(f"{path}/model")
-    spark.createDataFrame([(float(cutoff),)], "cutoff double").coalesce(1).write.json(f"{path}/cutoff")
+    spark.createDataFrame([(float(cutoff), label_words)], DECISION_SCHEMA).coalesce(1).write.json(f"{path}/decision")
+    mark_complete(spark, path)
     return path
 
 
+@dataclass(frozen=True)
+class KeptModel:
+    """A saved model as read back: the pipeline, its cutoff and its class words, if it has any."""
+
+    pipeline: PipelineModel
+    cutoff: float
+    label_words: list[str] | None
+
+
+def load_model(spark: SparkSession, name_or_path: str) -> KeptModel:
+    """The newest complete model saved under a name such as ``churn_model``, or the one at a path."""
+    path = name_or_path
+    if "/v=" not in path:
+        versions = list_versions(spark, path)
+        if not versions:
+            raise FileNotFoundError(f"no model is kept under {name_or_path!r}")
+        path = versions[-1]
+    decision = spark.read.schema(DECISION_SCHEMA).json(f"{path}/decision").first()
+    return KeptModel(PipelineModel.load(f"{path}/model"), decision["cutoff"], decision["label_words"])
+
+
 def trained_model(spark: SparkSession, data_dir: str):
     """The split lines (persisted) and the default forest fitted on their training part."""
     split = checkpoint_spread(split_lines(spark, data_dir))
@@ -289,6 +365,66 @@ def churn_fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "num_trees int")
 
 
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each customer column in the forest's impurity decrease, to see what drives churn scores."""
+    split, model = trained_model(spark, data_dir)
+    featurizer, trees = model.stages
+    shares = dict.fromkeys([*numeric_columns(split), *ROLES.categorical], 0.0)
+    columns = list(featurizer.getOrDefault(featurizer.numericCols))
+    for column, categories in zip(featurizer.getOrDefault(featurizer.categoricalCols),
+                                  featurizer.getOrDefault(featurizer.vocabulary)):
+        columns += [column] * (len(categories) - 1)
+    for column, share in zip(columns, trees.featureImportances.toArray().tolist()):
+        shares[column] += share
+    ranked = sorted(shares.items(), key=lambda item: -item[1])
+    return spark.createDataFrame([(c, float(v), i) for i, (c, v) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
+def churn_file_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on each export and test on both, to see whether a model carries over between the files."""
+    lines = checkpoint_spread(churn_labelled_rows(spark, data_dir))
+    scored = []
+    for source in SOURCES:
+        path = save_model(spark, _fit(lines.filter(F.col(SOURCE_COL) == source)), f"churn_model_{source}", CONFIGURED_CUTOFF)
+        kept = load_model(spark, path)
+        scored.append(score_positive(kept.pipeline, lines).select(
+            F.lit(source).alias("train_source"), F.col(SOURCE_COL).alias("eval_source"), ROLES.label, "score"))
+    return split_metrics(scored[0].unionByName(scored[1]).checkpoint(), ["train_source", "eval_source"], CONFIGURED_CUTOFF)
+
+
+def experiment_refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit each experiment's best logged configuration, keep the model and report its test
+    metrics beside the logged AUC. Experiments with equal forest settings share one fit."""
+    log = read_table(spark, data_dir, "run_log").select("run_id", "params_json", "threshold").distinct()
+    best = experiment_best_run(spark, data_dir).join(log, on="run_id", how="left").collect()  # a row per experiment
+    split = checkpoint_spread(split_lines(spark, data_dir))
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    fitted: dict[ForestParams, PipelineModel] = {}
+    scored, picks = None, []
+    for row in best:
+        cutoff = None
+        if row["run_id"] is not None:
+            params = json.loads(row["params_json"])
+            forest_params = ForestParams(
+                n_estimators=params.get("n_estimators", 100), max_depth=params.get("max_depth", 10),
+                min_samples_leaf=params.get("min_samples_leaf", 1), seed=params.get("random_state", SEED))
+            if forest_params not in fitted:
+                fitted[forest_params] = _fit(train, forest_params)
+            cutoff = CONFIGURED_CUTOFF if row["threshold"] is None else row["threshold"]
+            save_model(spark, fitted[forest_params], f"experiment_best_{row['run_id']}", cutoff)
+            one = score_positive(fitted[forest_params], test).select(
+                F.lit(row["experiment"]).alias("experiment"), F.lit(cutoff).alias("cutoff"), ROLES.label, "score")
+            scored = one if scored is None else scored.unionByName(one)
+        picks.append((row["experiment"], row["run_id"], cutoff, row["test_roc_auc"]))
+    out = spark.createDataFrame(picks, "experiment string, run_id long, cutoff double, logged_roc_auc double")
+    if scored is None:
+        scored = spark.createDataFrame([], f"experiment string, cutoff double, {ROLES.label} int, score double")
+    metrics = split_metrics(scored.checkpoint(), ["experiment"], F.col("cutoff"))
+    return out.join(metrics, on="experiment", how="left").select(
+        "experiment", "run_id", "cutoff", F.col("n").alias("n_test"), "accuracy", "roc_auc", "f1_w", "logged_roc_auc")
+
+
 def churn_score_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     split, model = trained_model(spark, data_dir)
     return score_positive(model, split).select(*LINE_KEY, "split", "score")

@@ -84,4 +84,4 @@ def merge_page_store(new_records: DataFrame, store: str = PAGE_STORE) -> DataFra
 def page_latest_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "fetch_responses")
     accepted = accepted_with_fetch_time(responses, read_table(spark, data_dir, "host_resolutions"))
-    return merge_page_store(accepted, scoped(PAGE_STORE, data_dir))
+    return merge_page_store(accepted, scoped(spark, PAGE_STORE, data_dir))

@@ -10,20 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import read_latest, read_table, scoped, write_and_reload, write_version
+from scorekit.io import files_digest, read_latest, read_table, scoped, table_path, write_and_reload, write_version
 from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, calibration,
                                         classification_report, confusion_counts, f1_expr, lift_curve,
                                         normalise_metric, pr_curve,
                                         roc_auc, roc_auc_binned, roc_curve, score_histogram,
                                         score_quantiles)
 from scorekit.operators.runs import (GROUP, apply_run_cutoffs, best_runs, clean_scores,
-                                     journal_rows, run_cutoffs, run_effects)
+                                     journal_rows, prediction_changes, run_cutoffs, run_effects)
 from scorekit.operators.thresholds import (best_threshold, threshold_candidates,
                                            threshold_sweep)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_scores(read_table(spark, data_dir, "run_scores"))[0]
+    """The clean score table of the input's current files; written first if there is none yet."""
+    table = _clean_table(spark, data_dir)
+    clean = read_latest(spark, table)
+    return run_scores_clean(spark, data_dir) if clean is None else clean
+
+
+def _clean_table(spark: SparkSession, data_dir: str) -> str:
+    return f"run_scores_clean-{files_digest(spark, table_path(data_dir, 'run_scores'))}"
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +41,7 @@ def run_scores_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean score table and its quarantine; return the clean rows."""
     clean, quarantine = clean_scores(read_table(spark, data_dir, "run_scores"))
     write_version(quarantine, "run_scores_quarantine")
-    return write_and_reload(clean, "run_scores_clean")
+    return write_and_reload(clean, _clean_table(spark, data_dir))
 
 
 def run_apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +164,7 @@ def upsert_journal(rows: DataFrame, table: str = JOURNAL_TABLE) -> DataFrame:
 
 def run_journal_record(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = journal_rows(_clean(spark, data_dir), read_table(spark, data_dir, "run_log"))
-    return upsert_journal(rows, scoped(JOURNAL_TABLE, data_dir)).select(*rows.columns)
+    return upsert_journal(rows, scoped(spark, JOURNAL_TABLE, data_dir)).select(*rows.columns)
 
 
 def run_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +172,11 @@ def run_effects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_effects(journal)
 
 
+def run_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test customers whose prediction each run corrected or spoiled against the run before it."""
+    return prediction_changes(_predictions(spark, data_dir), read_table(spark, data_dir, "run_log"))
+
+
 def experiment_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     journal = journal_rows(_clean(spark, data_dir), read_table(spark, data_dir, "run_log"))
     return best_runs(journal)

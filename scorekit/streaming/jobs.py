@@ -16,12 +16,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import is_folder, output_dir, read_latest, scoped, table_path, write_version
+from scorekit.io import is_folder, list_versions, output_dir, read_latest, scoped, table_path, write_version
 from scorekit.operators.metrics import accuracy_expr, confusion_counts
 from scorekit.operators.models import apply_cutoff, score_positive
 from scorekit.operators.runs import GROUP, apply_run_cutoffs
 from scorekit.operators.search import normalise_hits
 from scorekit.operators.web import page_rows, url_decisions
+from scorekit.plans.churn import ROLES, SOURCES, load_model, save_model, trained_model
 from scorekit.sources.churn import SOURCE_COL, typed_lines
 
 
@@ -40,7 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    base = output_dir(spark, f"streams/{scoped(job, data_dir)}")
+    base = output_dir(spark, f"streams/{scoped(spark, job, data_dir)}")
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -129,7 +130,7 @@ def run_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = deduped.withColumn("split", F.lower(F.trim(F.col("split"))))
     run_log = spark.read.parquet(table_path(data_dir, "run_log"))
     counts = confusion_counts(apply_run_cutoffs(clean, run_log), GROUP)
-    table = scoped("run_metrics_current", data_dir)
+    table = scoped(spark, "run_metrics_current", data_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select(*GROUP, "n", "tp", "fp", "fn", "tn", accuracy_expr().alias("accuracy")), table)
@@ -151,13 +152,18 @@ def churn_score_stream(spark: SparkSession, data_dir: str, model: PipelineModel
                        cutoff: float = 0.146465) -> DataFrame:
     """Score customer lines of both exports as they arrive, with a model fixed before the start.
 
+    The model and cutoff of the first run are kept beside the stream's progress and used by
+    every later run, so that one output table never mixes models.
+
     Lines are typed and validated as in batch loading; invalid ones go to a
     quarantine sink. One row per (source, customer_id): a repeated line, even a
     late one, adds nothing (seen keys are kept in the state store).
     """
-    from scorekit.plans.churn import ROLES, SOURCES, trained_model
-    if model is None:
-        _, model = trained_model(spark, data_dir)
+    kept = f"streams/{scoped(spark, 'churn_score_stream', data_dir)}/model"
+    if not list_versions(spark, kept):
+        save_model(spark, model or trained_model(spark, data_dir)[1], kept, cutoff)
+    first = load_model(spark, list_versions(spark, kept)[0])
+    model, cutoff = first.pipeline, first.cutoff
     _use_rocksdb(spark)
     out, ckpt = _paths(spark, "churn_score_stream", data_dir)
     q_out, q_ckpt = _paths(spark, "churn_score_stream_quarantine", data_dir)

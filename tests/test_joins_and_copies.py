@@ -18,8 +18,8 @@ def test_sized_broadcast_falls_back_beyond_the_bound(spark):
     try:
         big = spark.range(0, 2000).withColumn("k", F.col("id") % 50)
         small = spark.range(0, 50).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-        within = big.join(sized_broadcast(small, max_rows=100), on="k")
-        beyond = big.join(sized_broadcast(small, max_rows=10), on="k")
+        within = big.join(sized_broadcast(small, max_bytes=2000), on="k")
+        beyond = big.join(sized_broadcast(small, max_bytes=100), on="k")
         assert "BroadcastHashJoin" in _plan(within)
         assert "BroadcastHashJoin" not in _plan(beyond)
         assert within.exceptAll(beyond).count() == 0 and within.count() == 2000
