@@ -13,9 +13,10 @@ from scorekit.io import read_table
 from scorekit.llm.decontamination import find_benchmark_items
 from scorekit.llm.jaccard_join import jaccard_components
 from scorekit.llm.mixing import mix_sources
-from scorekit.llm.quality import score_quality
+from scorekit.llm.quality import fit_quality, keep_good
 from scorekit.llm.repeated_passages import remove_passages, repeated_passages
 from scorekit.llm.tables import materialise
+from scorekit.operators.joins import drop_repeats, sized_broadcast
 
 #: Documents are dropped when the probability that they are good is below this.
 MIN_QUALITY = 0.5
@@ -23,8 +24,7 @@ MIN_QUALITY = 0.5
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    rejected = score_quality(docs, read_table(spark, data_dir, "labels")).where(F.col("score") < MIN_QUALITY)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return keep_good(docs, fit_quality(docs, read_table(spark, data_dir, "labels")), MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,12 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows that repeat an id are one document, and one of them stays.
     """
-    groups = materialise(jaccard_components(docs), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    others = jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return drop_repeats(without(docs, others), "doc_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks.select("doc_id").distinct())
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,6 +52,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_sources(docs)
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``ids``; texts only move if the ids are too many to broadcast."""
+    return docs.join(sized_broadcast(ids), "doc_id", "left_anti").select(*docs.columns)
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where there is such a column, counted anew."""
     if "n_chars" not in docs.columns:

@@ -30,6 +30,8 @@ TRAINING_ROWS = 20_000
 SHOUTED, REPEATED, NUMBER, OWN_BUCKETS = 0, 1, 2, 3
 _SPREAD = (1, 2)
 _REPEAT_WITHIN = 4
+#: Bytes of text that are pooled at once.
+_SCORED_BYTES = 1 << 20
 
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -105,26 +107,42 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return vectors
 
 
-def pooled(docs: DataFrame, vectors: np.ndarray, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``features`` of every row: the mean word vector and the logarithm of the length."""
+def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """A row per text: the mean of its tokens' vectors and the logarithm of their number."""
+    buckets, first = token_buckets(texts)
+    count = np.diff(first)
+    features = np.zeros((len(texts), DIMENSIONS + 1), np.float32)
+    filled = np.flatnonzero(count)
+    if len(filled):
+        features[filled, :-1] = np.add.reduceat(vectors[buckets], first[filled]) / count[filled, None]
+    features[:, -1] = np.log1p(count) / 10
+    return features
+
+
+def _training_rows(docs: DataFrame, labels: DataFrame, vectors: np.ndarray, id_column: str, text_column: str,
+                   label_column: str, limit: int) -> pa.Table:
+    """Features and label of at most ``limit`` labelled rows.
+
+    The ids are chosen first, so only the texts of those few rows are pooled.
+    """
+    order = F.xxhash64("id"), F.col("id"), F.col("label")
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).where("label IS NOT NULL")
+    chosen = F.broadcast(materialise(
+        known.join(docs.select(F.col(id_column).alias("id")), "id", "left_semi").orderBy(*order).limit(limit), "training_ids"))
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, limit=1 << 20):
-                buckets, first = token_buckets(part.column("text"))
-                count = np.diff(first)
-                features = np.zeros((part.num_rows, DIMENSIONS + 1), np.float32)
-                filled = np.flatnonzero(count)
-                if len(filled):
-                    features[filled, :-1] = np.add.reduceat(shared.value[buckets], first[filled]) / count[filled, None]
-                features[:, -1] = np.log1p(count) / 10
-                ends = np.arange(part.num_rows + 1, dtype=np.int32) * (DIMENSIONS + 1)
+            for part in slices(batch, limit=_SCORED_BYTES):
+                features = pooled(part.column("text"), shared.value)
+                ends = np.arange(part.num_rows + 1, dtype=np.int32) * features.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.ListArray.from_arrays(ends, features.ravel())], ["id", "features"])
+                    [part.column("id"), part.column("label"), pa.ListArray.from_arrays(ends, features.ravel())],
+                    ["id", "label", "features"])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, features array<float>")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
+    return (texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, label double, features array<float>")
+            .orderBy(*order).limit(limit).select("features", "label").toArrow())
 
 
 @dataclass
@@ -188,30 +206,61 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden: int = 32, ep
     return network
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row per input row: its id and ``score``, the probability of label 1.
+@dataclass
+class QualityModel:
+    """Word vectors and the network over their means."""
+
+    vectors: np.ndarray
+    network: Network
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text."""
+        return self.network.probability(pooled(texts, self.vectors).astype(np.float64))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "quality", training_rows: int = TRAINING_ROWS) -> QualityModel:
+    """Learn word vectors from all of ``docs`` and the network from the labelled ones.
 
     ``labels`` holds the rows to learn from; null labels are ignored. Of more than
     ``training_rows`` labelled documents those with the smallest hash of the id are used.
-    Null and empty texts get a score like any other.
     """
     vectors = word_vectors(docs, text_column)
-    features = materialise(pooled(docs, vectors, id_column, text_column), "features")
-    known = labels.where(F.col(label_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-    sample = (features.join(known, "id").withColumn("order", F.xxhash64("id")).orderBy("order", "id").limit(training_rows)
-              .select("features", F.col("label").cast("double").alias("label")).toArrow())
-    network = train_network(_matrix(sample.column("features").combine_chunks()), sample.column("label").to_numpy())
+    sample = _training_rows(docs, labels, vectors, id_column, text_column, label_column, training_rows)
+    features = sample.column("features").combine_chunks()
+    features = features.flatten().to_numpy().astype(np.float64).reshape(-1, DIMENSIONS + 1)
+    return QualityModel(vectors, train_network(features, sample.column("label").to_numpy()))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  label_column: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """One row per input row: its id and ``score``, the probability of label 1.
+
+    The model is that of ``fit_quality``. Null and empty texts get a score like any other.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(
+        fit_quality(docs, labels, id_column, text_column, label_column, training_rows))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = network.probability(_matrix(batch.column("features")))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], [id_column, "score"])
+            for part in slices(batch, limit=_SCORED_BYTES):
+                scores = pa.array(model.value.score(part.column("text")), pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column("id"), scores], [id_column, "score"])
 
-    return features.mapInArrow(run, f"{id_column} {features.schema['id'].dataType.simpleString()}, score double")
+    return texts.mapInArrow(run, f"`{id_column}` {texts.schema['id'].dataType.simpleString()}, score double")
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    if isinstance(features, pa.ChunkedArray):
-        features = features.combine_chunks()
-    return features.flatten().to_numpy().astype(np.float64).reshape(-1, DIMENSIONS + 1)
+def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``min_score``, as they are.
+
+    Rows are scored where they are read, so no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text_column, _SCORED_BYTES):
+                yield part.filter(pa.array(shared.value.score(part.column(text_column)) >= min_score))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from scorekit.llm.tables import materialise, whole_groups
 from scorekit.llm.words import Words, mix, slices, split_words
+from scorekit.operators.joins import sized_broadcast
 
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -266,10 +267,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the words of ``passages(id, start, end)`` cut out of their texts.
 
-    The rest of a text stays as it was; white space after a cut word goes with it.
+    The rest of a text stays as it was; white space after a cut word goes with it. Texts only
+    move if there are too many passages to broadcast.
     """
-    spans = passages.groupBy(F.col(id_column).cast("long").alias("cut_id")).agg(
-        F.collect_set(F.struct("start", "end")).alias("cut_spans"))
+    spans = sized_broadcast(passages.groupBy(F.col(id_column).cast("long").alias("cut_id")).agg(
+        F.collect_set(F.struct("start", "end")).alias("cut_spans")))
     joined = docs.join(spans, docs[id_column].cast("long") == spans["cut_id"], "left").drop("cut_id")
     columns = docs.columns
     untouched = joined.where("cut_spans IS NULL").select(*columns)
