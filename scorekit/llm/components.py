@@ -15,8 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     label, so distances halve. Labels stay in tables on shared storage; only the number
     of changes comes to the driver. Rows with a null end are ignored.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
-    both = materialise(links.select("a", "b").unionByName(links.selectExpr("b AS a", "a AS b")).distinct(), "links")
+    # Written first: a search may find other links of the same component when it runs again, and
+    # both directions must come from the same ones.
+    links = materialise(links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b"), "links")
+    both = materialise(links.unionByName(links.selectExpr("b AS a", "a AS b")).distinct(), "both_ways")
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).selectExpr("id", "least(id, b) AS component")
     while True:
         near = (both.join(labels.selectExpr("id AS b", "component AS near"), "b")
