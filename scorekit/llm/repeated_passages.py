@@ -7,7 +7,7 @@
 3. The matches of two documents are chained: in order in both, with a cost for gaps. A Fenwick
    tree finds the best chain to extend.
 4. The words around each chain are fetched once per document and region and aligned, which
-   gives the passage's exact borders and the share of equal words.
+   gives the exact borders of every passage in it and the share of equal words.
 """
 
 from __future__ import annotations
@@ -175,31 +175,75 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(cut, pa.binary())], ["id", "from", "to", "words"])
 
 
-def align(here: np.ndarray, there: np.ndarray, shift: int) -> tuple[int, int, int, int]:
-    """``(start, end, other start, equal words)`` of the best passage in ``here``.
+def align(here: np.ndarray, there: np.ndarray, shift: int, min_words: int = MIN_WORDS,
+          min_similarity: float = MIN_SIMILARITY) -> list[tuple[int, int, int, int]]:
+    """``(start, end, other start, equal words)`` of every passage of ``here`` that ``there`` holds too.
 
     ``shift`` is where the first word of ``here`` would stand in ``there`` if nothing was added
-    or left out between them. Equal words count 1 and others -2 in finding the borders.
+    or left out between them. What such a straight comparison leaves over is matched freely.
     """
     equal = np.full(len(here), -1)
     low, high = max(0, -shift), min(len(here), len(there) - shift)
     if low < high:
         straight = np.flatnonzero(here[low:high] == there[low + shift:high + shift]) + low
         equal[straight] = straight + shift
-    start, end = _best_stretch(equal >= 0)
-    if end - start < 0.7 * min(len(here), len(there)):
-        turned = np.full(len(here), -1)
-        for a, b, n in SequenceMatcher(None, here.tolist(), there.tolist(), autojunk=False).get_matching_blocks():
-            turned[a:a + n] = np.arange(b, b + n)
-        other = _best_stretch(turned >= 0)
-        if other[1] - other[0] > end - start:
-            equal, (start, end) = turned, other
-    return start, end, int(equal[start]) if end > start else 0, int((equal[start:end] >= 0).sum())
-
-
-def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with the largest sum of 1 for each equal word and -2 for each other."""
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
+    found = _stretches(equal >= 0, min_words, min_similarity)
+    if _covered(found) < 0.7 * min(len(here), len(there)):
+        turned = _turned(here, there)
+        others = _stretches(turned >= 0, min_words, min_similarity)
+        if _covered(others) > _covered(found) or not found:
+            return _passages(turned, others)
+    passages = _passages(equal, found)
+    ends = [(0, 0), *((end, int(equal[end - 1]) + 1) for _, end in found)]
+    begins = [*((start, int(equal[start])) for start, _ in found), (len(here), len(there))]
+    for (a, c), (b, d) in zip(ends, begins):
+        if b - a >= min_words and d - c >= min_similarity * min_words:
+            turned = _turned(here[a:b], there[c:d])
+            passages += [(a + start, a + end, c + other, n) for start, end, other, n
+                         in _passages(turned, _stretches(turned >= 0, min_words, min_similarity))]
+    return sorted(passages)
+
+
+def _turned(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Where each word of ``here`` stands in ``there`` when words may be added or left out, or -1."""
+    turned = np.full(len(here), -1)
+    for a, b, n in SequenceMatcher(None, here.tolist(), there.tolist(), autojunk=False).get_matching_blocks():
+        turned[a:a + n] = np.arange(b, b + n)
+    return turned
+
+
+def _covered(stretches: list[tuple[int, int]]) -> int:
+    return sum(end - start for start, end in stretches)
+
+
+def _passages(equal: np.ndarray, stretches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    return [(start, end, int(equal[start]), int((equal[start:end] >= 0).sum())) for start, end in stretches]
+
+
+def _stretches(equal: np.ndarray, min_words: int, min_similarity: float) -> list[tuple[int, int]]:
+    """All separate stretches of at least ``min_words`` words with a share of ``min_similarity`` equal ones.
+
+    The best stretch comes first, then what is left and right of it. One with too few equal
+    words is cut at its worst part.
+    """
+    found, left = [], [(0, len(equal))]
+    while left:
+        low, high = left.pop()
+        if high - low < min_words or equal[low:high].sum() < min_similarity * min_words:
+            continue
+        start, end = (low + k for k in _best_stretch(equal[low:high]))
+        if equal[start:end].sum() < min_similarity * (end - start):
+            worst = _best_stretch(~equal[start:end], 2, -1)
+            start, end = start + worst[0], start + worst[1]
+        elif end - start >= min_words:
+            found.append((start, end))
+        left += [(low, start), (end, high)]
+    return sorted(found)
+
+
+def _best_stretch(marked: np.ndarray, gain: int = 1, loss: int = -2) -> tuple[int, int]:
+    """The stretch with the largest sum of ``gain`` for each marked word and ``loss`` for each other."""
+    total = np.concatenate([[0], np.cumsum(np.where(marked, gain, loss))])
     lowest = np.minimum.accumulate(total)
     end = int(np.argmax(total - lowest))
     return int(np.flatnonzero(total[:end + 1] == lowest[end])[-1]), end
@@ -212,9 +256,8 @@ def _align(min_words: int, min_similarity: float):
             for r in batch.to_pylist():
                 here, there = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["other_words"], np.uint32)
                 shift = (r["other_start"] - r["other_from"]) - (r["start"] - r["from"])
-                start, end, other, equal = align(here, there, shift)
-                if end - start >= min_words and equal >= min_similarity * (end - start):
-                    rows.append((r["doc"], r["from"] + start, r["from"] + end, r["other"], r["other_from"] + other, equal / (end - start)))
+                rows += [(r["doc"], r["from"] + start, r["from"] + end, r["other"], r["other_from"] + other, equal / (end - start))
+                         for start, end, other, equal in align(here, there, shift, min_words, min_similarity)]
             doc, start, end, other, other_start, similarity = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(other, pa.int64()),

@@ -103,7 +103,30 @@ def test_chains_stay_in_order_and_break_at_wide_gaps():
 def test_alignment_bridges_added_words():
     there = np.arange(200)
     here = np.concatenate([[900, 901], there[20:60], [902], there[60:110], [903] * 5])
-    assert align(here, there, 18) == (2, 93, 20, 90)
+    assert align(here, there, 18) == [(2, 93, 20, 90)]
+
+
+def test_documents_that_share_several_passages(spark):
+    texts, want = [], set()
+    for pair, (passages, gap, other_gap) in enumerate([(2, 30, 30), (2, 40, 90), (3, 29, 29), (3, 35, 60)]):
+        shared = [made_up_words(60, 100 * pair + k) for k in range(passages)]
+        for copy, between in enumerate((other_gap, gap)):
+            words = []
+            for k, passage in enumerate(shared):
+                words += passage + made_up_words(between, 5000 + 100 * pair + 10 * copy + k)
+            texts.append((2 * pair + copy, " ".join(words)))
+        want |= {(2 * pair + 1, k * (60 + gap)) for k in range(passages)}
+    found = repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # Two passages with few other words between them may count as one.
+    assert {(doc, at) for doc, at in want for r in found
+            if r["doc_id"] == doc and r["start"] <= at + 3 and r["end"] >= at + 57} == want
+    assert all(r["similarity"] >= 0.8 for r in found)
+
+
+def test_a_short_passage_beside_a_long_one_is_found():
+    there = np.arange(700)
+    here = np.concatenate([there[:500], np.arange(900, 930), there[600:660]])
+    assert align(here, there, 0) == [(0, 500, 0, 500), (530, 590, 600, 60)]
 
 
 def test_neighbours_reach_brute_force(spark):
