@@ -3,7 +3,9 @@
 1. Seeds: runs of ``SEED_WORDS`` words, of which each stretch of ``SEED_WINDOW`` keeps the one
    with the smallest hash, so equal passages keep equal seeds.
 2. Every seed is matched with its occurrence in the smallest document id. A seed that many
-   documents share gives one match per document, not one per pair.
+   documents share gives one match per document, not one per pair. Runs nearly as long as a
+   passage are matched in the same way: where earlier documents hold a passage in pieces, its
+   seeds lead to those, but its long runs lead to a document that holds them whole.
 3. The matches of two documents are chained: in order in both, with a cost for gaps. A Fenwick
    tree finds the best chain to extend.
 4. The words around each chain are fetched once per document and region and aligned, which
@@ -37,18 +39,45 @@ _MARGIN = 16
 _PLACE = np.random.default_rng(3).integers(1, 1 << 63, SEED_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
+def long_run(min_words: int) -> int:
+    """Words of a long run: each stretch of ``min_words`` words has ``SEED_WINDOW`` of them."""
+    return max(SEED_WORDS, min_words - SEED_WINDOW + 1)
+
+
 def seeds(words: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, text, first word)`` of the seeds of all texts of at least ``min_words`` words."""
-    span = SEED_WORDS + SEED_WINDOW - 1
-    n = len(words.hashes) - span + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = np.zeros(len(words.hashes) - SEED_WORDS + 1, np.uint64)
+    """``(hash, text, first word)`` of the seeds and long runs of all texts of at least ``min_words`` words.
+
+    Hashes of long runs are odd, those of seeds even.
+    """
+    runs = np.zeros(max(0, len(words.hashes) - SEED_WORDS + 1), np.uint64)
     for k in range(SEED_WORDS):
         runs += words.hashes[k:k + len(runs)] * _PLACE[k]
     runs = mix(runs)
+    size = long_run(min_words)
+    long_runs = np.zeros(max(0, len(words.hashes) - size + 1), np.uint64)
+    for k in _steps(size):
+        long_runs = long_runs * _PLACE[0] + runs[k:k + len(long_runs)]
+    long_runs = mix(long_runs)
     count = np.diff(words.first)
     text_of = np.repeat(np.arange(words.texts), count)
+    enough = count[text_of] >= min_words
+    short, long = _lowest(runs, SEED_WORDS, text_of, enough), _lowest(long_runs, size, text_of, enough)
+    at = np.concatenate([short, long])
+    hashes = np.concatenate([runs[short] & ~np.uint64(1), long_runs[long] | np.uint64(1)])
+    return hashes.view(np.int64), text_of[at], at - words.first[text_of[at]]
+
+
+def _steps(size: int) -> np.ndarray:
+    """Where seeds begin that together cover ``size`` words."""
+    return np.append(np.arange(0, size - SEED_WORDS, SEED_WORDS), size - SEED_WORDS)
+
+
+def _lowest(runs: np.ndarray, size: int, text_of: np.ndarray, enough: np.ndarray) -> np.ndarray:
+    """Places of the runs of ``size`` words with the smallest hash of ``SEED_WINDOW`` successive ones in a text."""
+    span = size + SEED_WINDOW - 1
+    n = len(text_of) - span + 1
+    if n <= 0:
+        return np.zeros(0, np.int64)
     smallest = runs[:n].copy()
     at = np.arange(n)
     for k in range(1, SEED_WINDOW):
@@ -56,8 +85,7 @@ def seeds(words: Words, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndar
         lower = other < smallest
         smallest[lower] = other[lower]
         at[lower] = np.flatnonzero(lower) + k
-    at = np.unique(at[(text_of[:n] == text_of[span - 1:]) & (count[text_of[:n]] >= min_words)])
-    return runs[at].view(np.int64), text_of[at], at - words.first[text_of[at]]
+    return np.unique(at[(text_of[:n] == text_of[span - 1:]) & enough[:n]])
 
 
 def _find_seeds(min_words: int):
@@ -83,12 +111,13 @@ def _find_seeds(min_words: int):
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of each seed with its first occurrence; rows come sorted by seed, document and word."""
-    names = ["doc", "at", "other", "other_at"]
+    names = ["doc", "at", "other", "other_at", "long"]
     last = (None, 0, 0)
     for batch in batches:
         matched = batch.filter(batch.column("other").is_valid())
         if matched.num_rows:
-            yield matched.select(names)
+            long = pa.array(matched.column("seed").to_numpy() & 1 == 1)
+            yield pa.RecordBatch.from_arrays([*(matched.column(c) for c in names[:-1]), long], names)
         open_ = batch.filter(batch.column("other").is_null())
         if not open_.num_rows:
             continue
@@ -100,7 +129,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other[:times[0]], other_at[:times[0]] = last[1:]
         last = (seed[-1], other[-1], other_at[-1])
         keep = np.flatnonzero(other != doc)
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (doc, at, other, other_at)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (doc, at, other, other_at, seed & 1 == 1)], names)
 
 
 def chain_matches(at: np.ndarray, other_at: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -143,18 +172,45 @@ def chain_matches(at: np.ndarray, other_at: np.ndarray) -> list[tuple[int, int,
     return chains
 
 
+def _pair_chains(at: np.ndarray, other_at: np.ndarray, long: np.ndarray, size: int, least: int) -> list[tuple[int, int, int, int]]:
+    """Chains of at least ``least`` words between two documents.
+
+    Long runs that the chains of seeds leave out are filled in with seeds. The passage around
+    them may go on where its seeds lead to other documents, so such chains are widened.
+    """
+    x, y = at[~long], other_at[~long]
+    chains = chain_matches(x, y) if len(x) else []
+    long_x, long_y = at[long], other_at[long]
+    loose = np.ones(len(long_x), bool)
+    for start, end, other_start, other_end in chains:
+        if end - start >= least:
+            loose &= ((long_x < start - SEED_WINDOW) | (long_x + size > end + SEED_WINDOW)
+                      | (long_y < other_start - SEED_WINDOW) | (long_y + size > other_end + SEED_WINDOW))
+    if loose.any():
+        steps = _steps(size)
+        filled = np.column_stack([(long_x[:, None] + steps).ravel(), (long_y[:, None] + steps).ravel()])
+        x, y = np.unique(np.concatenate([np.column_stack([x, y]), filled]), axis=0).T
+        wide = []
+        for start, end, other_start, other_end in chain_matches(x, y):
+            if end - start >= least:
+                before = min(size, start, other_start)
+                wide.append((start - before, end + size, other_start - before, other_end + size))
+        return wide
+    return [chain for chain in chains if chain[1] - chain[0] >= least]
+
+
 def _chain(min_words: int):
-    least = min_words - 2 * SEED_WINDOW
+    least, size = min_words - 2 * SEED_WINDOW, long_run(min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "doc"):
-            doc, at, other, other_at = (group.column(c).to_numpy() for c in ("doc", "at", "other", "other_at"))
+            doc, at, other, other_at, long = (group.column(c).to_numpy() for c in ("doc", "at", "other", "other_at", "long"))
             cuts = [0, *(np.flatnonzero(other[1:] != other[:-1]) + 1).tolist(), len(other)]
             rows = []
             for a, b in zip(cuts, cuts[1:]):
-                if at[b - 1] + SEED_WORDS - at[a] >= least:
-                    rows += [(int(doc[0]), int(other[a]), *chain) for chain in chain_matches(at[a:b], other_at[a:b])
-                             if chain[1] - chain[0] >= least]
+                if long[a:b].any() or at[b - 1] + SEED_WORDS - at[a] >= least:
+                    rows += [(int(doc[0]), int(other[a]), *chain) for chain
+                             in _pair_chains(at[a:b], other_at[a:b], long[a:b], size, least)]
             if rows:
                 doc, other, *ends = (np.array(c) for c in zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(other), *(pa.array(e.astype(np.int32)) for e in ends)],
@@ -286,7 +342,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     matches = (
         texts.mapInArrow(_find_seeds(min_words), "place long, seed long, doc long, at int, other long, other_at int")
         .repartition("place").sortWithinPartitions("seed", "doc", "at")
-        .mapInArrow(_match, "doc long, at int, other long, other_at int")
+        .mapInArrow(_match, "doc long, at int, other long, other_at int, long boolean")
     )
     chains = (matches.repartition("doc").sortWithinPartitions("doc", "other", "at")
               .mapInArrow(_chain(min_words), "doc long, other long, start int, end int, other_start int, other_end int"))

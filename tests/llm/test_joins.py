@@ -123,6 +123,24 @@ def test_documents_that_share_several_passages(spark):
     assert all(r["similarity"] >= 0.8 for r in found)
 
 
+def test_passages_that_earlier_documents_hold_in_pieces(spark):
+    halves, sentences = made_up_words(60, 1), made_up_words(200, 2)
+    own = [made_up_words(60, 100 + k) for k in range(40)]
+    texts = [own[0] + halves[:30] + own[1], own[2] + halves[30:] + own[3]]
+    texts += [own[4 + k] + sentences[20 * k:20 * k + 20] + own[15 + k] for k in range(10)]
+    first = len(texts)
+    texts += [own[30] + halves, own[31] + sentences]
+    # More pieces stand between the two documents that hold the passages whole.
+    texts += [halves[:30] + own[32], halves[30:] + own[33], *(sentences[20 * k:20 * k + 20] + own[25 + k] for k in range(5))]
+    last = len(texts)
+    texts += [halves + own[34], sentences + own[35]]
+    found = repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).collect()
+    got = {(r["doc_id"], r["other_id"]): (r["start"], r["end"]) for r in found}
+    assert got.keys() == {(last, first), (last + 1, first + 1)}
+    assert got[last, first][0] <= 2 and 58 <= got[last, first][1] <= 63
+    assert got[last + 1, first + 1][0] <= 2 and 198 <= got[last + 1, first + 1][1] <= 203
+
+
 def test_a_short_passage_beside_a_long_one_is_found():
     there = np.arange(700)
     here = np.concatenate([there[:500], np.arange(900, 930), there[600:660]])
