@@ -56,25 +56,40 @@ LICENCE_SENTENCES = {
     "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "you may not use this file except in compliance with the license": "apache-compliance",
     "you may obtain a copy of the license at": "licence-copy-at",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-    "as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-or-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
-    "as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-or-later",
+    **{f"this {work} is free software": "free-software" for work in ("program", "library", "file", "software")},
     "all rights reserved": "all-rights-reserved",
 }
 
+#: Names of the GNU licences and the versions their notices offer.
+_GNU = {"GPL": ("gnu general public license", ("2", "3")), "LGPL": ("gnu lesser general public license", ("2.1", "3")),
+        "AGPL": ("gnu affero general public license", ("3",))}
+_GNU_RULES: list[tuple[str, tuple[str, ...]]] = []
+# Their notices have a comma or a semicolon, which ends a sentence, at two places.
+for _short, (_name, _versions) in _GNU.items():
+    _terms = f"you can redistribute it and or modify it under the terms of the {_name}"
+    _by = "as published by the free software foundation"
+    LICENCE_SENTENCES[f"{_terms} {_by}"] = f"{_short.lower()}-terms"
+    for _version in _versions:
+        _later = f"either version {_version} of the license or at your option any later version"
+        _full = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        _whole, _only = f"{_short.lower()}-{_version}-or-later", f"{_short.lower()}-{_version}-only"
+        LICENCE_SENTENCES[_later] = f"version-{_version}-or-later"
+        for _start in ("", "this program is free software ", "this library is free software "):
+            LICENCE_SENTENCES[f"{_start}{_terms} {_by} {_later}"] = _whole
+        LICENCE_SENTENCES[f"{_terms} version {_version} {_by}"] = _only
+        for _first in (("free-software",), ()):
+            _GNU_RULES += [(f"{_full}-or-later", (*_first, f"{_short.lower()}-terms", f"version-{_version}-or-later")),
+                           (f"{_full}-or-later", (*_first, _whole)), (_full, (*_first, _only))]
+
 #: Licence and the sentence identifiers that make it up, in order. Longer rules come first.
 LICENCE_RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("Apache-2.0", ("names:Apache-2.0", "apache-compliance", "licence-copy-at")),
     ("Apache-2.0", ("names:Apache-2.0", "apache-compliance")),
     ("ISC", ("isc-grant",)),
-    ("GPL-2.0-or-later", ("gpl-2-or-later",)),
-    ("GPL-3.0-or-later", ("gpl-3-or-later",)),
-    *((licence, (f"names:{licence}",)) for licence in sorted(set(LICENCE_NAMES.values()))),
+    *sorted(_GNU_RULES, key=lambda rule: -len(rule[1])),
     ("All-Rights-Reserved", ("all-rights-reserved",)),
 )
 
@@ -86,6 +101,11 @@ _NOT_WORD = re.compile(r"[^\w.]+|\.(?!\d)|(?<!\d)\.|_+")
 _REFERENCE = re.compile(
     r"(?:(?:this|the) \w+(?: \w+)? (?:is|are) )?(?:dual )?(?:licensed|licenced|released|distributed|published|available|provided)"
     r" under (?:the )?(?:terms of (?:the )?)?(.+)")
+#: Marks before and after the lines of a comment.
+_MARKS_BEFORE, _MARKS_AFTER = "#/*;%!<>|- \t", "*/>|- \t"
+_SPDX = re.compile(r"SPDX-License-Identifier:\s*([(\s]*[\w.+-]+[)\s]*(?:\b(?:AND|OR|WITH)\s[(\s]*[\w.+-]+[)\s]*)*)$")
+#: The words that known sentences and references end with.
+_LAST_WORDS = frozenset(known.rsplit(" ", 1)[-1] for known in (*LICENCE_NAMES, *LICENCE_SENTENCES))
 #: Lines that one sentence may be wrapped over.
 _WRAPPED_LINES = 12
 
@@ -95,46 +115,64 @@ def normalise(sentence: str) -> str:
     return " ".join(_NOT_WORD.sub(" ", sentence.lower()).split())
 
 
-def sentence_identifier(sentence: str) -> str | None:
-    """The identifier of a licence sentence, or None."""
-    words = normalise(sentence)
+def sentence_identifier(words: str) -> str | None:
+    """The identifier of a normalised licence sentence, or None."""
     reference = _REFERENCE.fullmatch(words)
-    if reference and reference[1] in LICENCE_NAMES:
-        return f"names:{LICENCE_NAMES[reference[1]]}"
+    if reference:
+        # A notice may go on to call the licence it names "the License".
+        for name in (reference[1], reference[1].removesuffix(" the license")):
+            if name in LICENCE_NAMES:
+                return f"names:{LICENCE_NAMES[name]}"
     return LICENCE_SENTENCES.get(words)
 
 
+def spdx_identifiers(expression: str) -> list[str]:
+    """The licences of an SPDX expression, without exceptions."""
+    names = re.sub(r"\bWITH\s+[\w.+-]+", " ", expression).replace("(", " ").replace(")", " ").split()
+    return [f"names:{re.sub('[+]$', '-or-later', name)}" for name in names if name not in ("AND", "OR")]
+
+
 def licence_sentences(text: str) -> list[str]:
     """Identifiers of the known sentences of ``text``, in order.
 
     Sentences end at punctuation before white space or at a line's end; where a line ends
-    without punctuation, the sentence is also tried together with the lines that follow.
+    without punctuation, the sentence may also have begun on any of the lines before. Comment
+    marks around lines don't count.
     """
     found: list[str] = []
     if not TRIGGERS.search(text):
         return found
     open_parts: list[str] = []
     for line in text.splitlines():
+        line = line.strip().lstrip(_MARKS_BEFORE).rstrip(_MARKS_AFTER)
+        spdx = _SPDX.search(line)
+        if spdx:
+            found += spdx_identifiers(spdx[1])
+            open_parts = []
+            continue
         parts = _SENTENCE_END.split(line)
         for k, part in enumerate(parts):
-            whole = part.strip()
+            words = normalise(part)
             ended = k < len(parts) - 1
-            identifier = sentence_identifier(whole) if whole and TRIGGERS.search(whole) else None
-            if identifier is None and open_parts and whole:
-                identifier = sentence_identifier(" ".join([*open_parts, whole]))
+            identifier = None
+            if words.rsplit(" ", 1)[-1] in _LAST_WORDS:
+                identifier = sentence_identifier(words)
+                for start in range(len(open_parts)):
+                    identifier = identifier or sentence_identifier(" ".join([*open_parts[start:], words]))
             if identifier:
                 found.append(identifier)
-            if identifier or ended or not line.strip():
+            if identifier or ended or not line:
                 open_parts = []
-            elif whole:
-                open_parts = [*open_parts, whole][-_WRAPPED_LINES:]
+            elif words:
+                open_parts = [*open_parts, words][-_WRAPPED_LINES:]
     return found
 
 
 def match_rules(identifiers: list[str]) -> tuple[list[str], list[str]]:
     """Licences whose rules fit, in order of their first sentence, and the identifiers left over.
 
-    A rule's identifiers must appear in its order; others may stand between them.
+    A rule's identifiers must appear in its order; others may stand between them. A licence that
+    is named needs no rule.
     """
     left = list(enumerate(identifiers))
     found: list[tuple[int, str]] = []
@@ -149,6 +187,8 @@ def match_rules(identifiers: list[str]) -> tuple[list[str], list[str]]:
                 break
             found.append((used[0], licence))
             left = [one for one in left if one[0] not in used]
+    found += [(place, identifier.removeprefix("names:")) for place, identifier in left if identifier.startswith("names:")]
+    left = [one for one in left if not one[1].startswith("names:")]
     return list(dict.fromkeys(licence for _, licence in sorted(found))), [identifier for _, identifier in left]
 
 

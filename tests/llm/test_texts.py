@@ -59,11 +59,56 @@ def test_licences(spark, odd_documents):
     texts = {1: "words.\nReleased under the MIT License.", 2: mit, 3: "no licence here, under a tree", 4: "a | b |\nLicensed under CC BY-NC 4.0.",
              5: "Licensed under the Apache License, Version 2.0 (the \"License\");", 6: "This work is licensed under the GNU General Public License, version 3."}
     got = {r["doc_id"]: r["licences"] for r in licences.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got[5] == ["Apache-2.0"]
     assert got[1] == ["MIT"] and got[2] == ["MIT"] and got[3] == [] and got[4] == ["CC-BY-NC-4.0"] and got[6] == ["GPL-3.0"]
     assert all(r["licences"] == [] for r in licences.scan_licences(odd_documents).collect())
     assert licences.match_rules(["bsd-grant", "bsd-source", "bsd-binary", "mit-notice"]) == (["BSD-2-Clause"], ["mit-notice"])
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", ";; "])
+@pytest.mark.parametrize(("header", "licence"), [
+    (APACHE, "Apache-2.0"), (GPL_2, "GPL-2.0-or-later"), (GPL_3, "GPL-3.0-or-later"), (MIT, "MIT"),
+    (GPL_2.replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1").replace("program", "library"), "LGPL-2.1-or-later")])
+def test_full_headers_in_comments(mark, header, licence):
+    for between in ("\n\n", "\n"):
+        text = "\n".join((mark + line).rstrip() for line in f"Copyright (c) 2020 A. Writer{between}{header}".split("\n"))
+        assert licences.match_rules(licences.licence_sentences(text)) == ([licence], [])
+
+
+def test_spdx_lines():
+    text = "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR MIT) */\nint x;\n# SPDX-License-Identifier: Zlib"
+    assert licences.match_rules(licences.licence_sentences(text)) == (["GPL-2.0-or-later", "MIT", "Zlib"], [])
+    assert licences.licence_sentences("Write SPDX-License-Identifier: and then a name of the list") == []
+
+
 def test_every_known_sentence_has_a_trigger():
     assert all(licences.TRIGGERS.search(s) and licences.normalise(s) == s for s in licences.LICENCE_SENTENCES)
 
