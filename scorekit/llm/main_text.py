@@ -29,7 +29,8 @@ INLINE = frozenset((
     "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr",
 ))
-SIDE_ELEMENTS = frozenset(("nav", "aside", "footer", "form", "menu", "dialog", "select", "button", "template", "noscript", "svg"))
+SIDE_ELEMENTS = frozenset(("nav", "aside", "footer", "menu", "dialog", "select", "button", "label", "legend", "textarea", "template",
+                           "noscript", "svg"))
 SIDE_ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"))
 #: Words in class names and ids of regions beside the main text.
 SIDE_WORDS = frozenset((
@@ -41,6 +42,8 @@ SIDE_WORDS = frozenset((
 ))
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ROOTS = frozenset(("html", "body", "main", "article"))
+#: Kinds of regions: beside the main text, or beside it unless the whole page stands in them.
+_ALWAYS, _UNLESS_WHOLE = 2, 1
 
 
 @dataclass
@@ -53,28 +56,63 @@ class Block:
     heading: bool
 
 
-def _beside(tag: str, content: str, article: bool) -> bool:
+def _beside(tag: str, content: str, article: bool) -> int:
+    """The kind of region that an element opens, or 0."""
     if tag in SIDE_ELEMENTS or tag == "header" and not article:
-        return True
+        return _ALWAYS
+    plain = _UNLESS_WHOLE if tag == "form" else 0
     if tag in _ROOTS or "=" not in content and "hidden" not in content:
-        return False
+        return plain
     found = attributes(content)
     if found.get("role", "").lower() in SIDE_ROLES or "hidden" in found or found.get("aria-hidden") == "true" \
             or re.search(r"display\s*:\s*none", found.get("style", "")):
-        return True
+        return _ALWAYS
     for names in (found.get("class", ""), found.get("id", "")):
         for name in names.split():
             words = [w.lower() for w in _CLASS_WORD.findall(name)]
             if any(w in SIDE_WORDS for w in words) and not {"has", "no", "with", "without"} & set(words):
-                return True
-    return False
+                return _UNLESS_WHOLE
+    return plain
+
+
+@dataclass
+class _Region:
+    parent: int
+    kind: int
+    title: bool = False   # holds a first-level heading
+    own: int = 0          # words outside links that stand in no inner region
+    words: int = 0        # the same with those of inner regions, unless they are always beside
+
+
+def _set_beside(blocks: list[Block], region_of: list[int], regions: list[_Region]) -> None:
+    """Say which blocks stand beside the main text.
+
+    Some pages have all their text in a form or in a layout element named after its sidebar.
+    Such a region holds most of the words and the title, or leaves next to no words outside.
+    """
+    for block, region in zip(blocks, region_of):
+        regions[region].own += block.words - block.link_words
+    for region in reversed(regions):
+        region.words += region.own
+        if region.parent >= 0 and region.kind != _ALWAYS:
+            regions[region.parent].words += region.words
+            regions[region.parent].title |= region.title
+    beside, outside = [False], [0]
+    for region in regions[1:]:
+        around = outside[region.parent] + regions[region.parent].own
+        whole = region.kind != _ALWAYS and 2 * region.words > regions[0].words and (region.title or 10 * around < region.words)
+        outside.append(around)
+        beside.append(beside[region.parent] or not whole)
+    for block, region in zip(blocks, region_of):
+        block.beside = beside[region]
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded, white space folded."""
     blocks: list[Block] = []
     texts: list[tuple[str, bool]] = []
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]   # name, beside, article
+    regions, region_of = [_Region(-1, 0)], []
+    opened: list[tuple[str, int, bool]] = [("", 0, False)]   # name, region, article
     depth: dict[str, int] = {}
     links = headings = 0
 
@@ -83,7 +121,8 @@ def text_blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(t for t, _ in texts)).split())
             if text:
                 linked = sum(len(unescape(t).split()) for t, inside in texts if inside)
-                blocks.append(Block(text, text.count(" ") + 1, linked, opened[-1][1], opened[-1][2], headings > 0))
+                blocks.append(Block(text, text.count(" ") + 1, linked, False, opened[-1][2], headings > 0))
+                region_of.append(opened[-1][1])
             texts.clear()
 
     for kind, name, content in scan(html):
@@ -99,14 +138,16 @@ def text_blocks(html: str) -> list[Block]:
                 links = 1
             if name in VOID or name in INLINE and "=" not in content:
                 continue
-            _, beside, article = opened[-1]
+            _, region, article = opened[-1]
             if name in ("article", "main"):
-                beside, article = beside and article, True
-            elif not beside and _beside(name, content, article):
+                region, article = region if article else 0, True
+            elif regions[region].kind != _ALWAYS and (kind_of := _beside(name, content, article)):
                 if name in INLINE:
                     finish()
-                beside = True
-            opened.append((name, beside, article))
+                regions.append(_Region(region, kind_of))
+                region = len(regions) - 1
+            regions[region].title |= name == "h1"
+            opened.append((name, region, article))
             depth[name] = depth.get(name, 0) + 1
             headings += name in ("h1", "h2", "h3", "h4", "h5", "h6")
         elif kind == CLOSE:
@@ -122,6 +163,7 @@ def text_blocks(html: str) -> list[Block]:
                     if last == name:
                         break
     finish()
+    _set_beside(blocks, region_of, regions)
     return blocks
 
 

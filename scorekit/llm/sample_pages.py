@@ -42,4 +42,8 @@ SAMPLE_PAGES = (
     <p>After an hour the path leaves the wood and follows a wall of dry stone up to the ridge.</p>
     <div class="share"><a href="/f">~Share</a></div><div class="newsletter"><p>~Get a new walk in your inbox every week</p></div>
     </article><section class="related"><h2>~You may also like</h2><p>~A walk by the sea, with a map and a list of places to eat</p></section></body>""",
+    """<body><form method="post" action="/page"><div class="menu"><a href="/1">~Start</a></div><div class="content sidebar-right">
+    <h1>Repairing a stone wall</h1><p>Take the fallen stones away first and sort them by size, because the largest belong at the bottom.</p>
+    <p>Fill the gaps.</p><div class="comments"><p>~My wall has stood for ten years now</p></div></div>
+    <label>~Search this site</label><button>~Go</button></form></body>""",
 )

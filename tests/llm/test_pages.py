@@ -18,6 +18,14 @@ from scorekit.llm.warc import VERSION, chunked, read_archive, segments, unchunke
     ("<article><p><b>open<br><p>next</p></article><div id='comments'><p>I liked this very much indeed</p></div>", "open\nnext"),
     ("<style>p{}</style><script>var t='</p>'</script><p>x &lt;b&gt; &#233;</p><!-- hidden -->", "x <b> é"),
     ("<div class='cookie-notice'>We use cookies</div><div class='content has-sidebar'><p>kept</p></div>", "kept"),
+    ("<form action='/p'><nav>n</nav><h2>Title</h2><p>The whole page stands in a form here.</p><label>Name</label></form>",
+     "Title\nThe whole page stands in a form here."),
+    ("<a href='/'>Home</a><div class='content sidebar-right'><h1>Title</h1><p>All of the text is in here.</p>"
+     "<div class='comments'>So true</div></div><div class='footer'>f</div>", "Title\nAll of the text is in here."),
+    ("<form><div class='notice'><p>A page with all of its text in two such regions.</p></div></form>",
+     "A page with all of its text in two such regions."),
+    ("<h1>Short</h1><p>An article.</p><div class='comments'><p>A comment that is longer than the article it is about.</p></div>",
+     "Short\nAn article."),
     ("", ""), ("<p>cut off mid-<stro", "cut off mid-"),
 ])
 def test_main_text(html, text):
