@@ -174,7 +174,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     cut segment or broken framing.
     """
     raw = spark.read.option("lineSep", SEPARATOR).text(path)
-    segmented = F.substring("value", 1, 2048).contains("WARC-Segment-Number:")
+    segmented = F.lower(F.concat(F.lit("\n"), F.substring_index("value", "\r\n\r\n", 1))).contains("\nwarc-segment-number:")
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest"]
     to_bytes = F.col("value").cast("binary").alias("value")
     whole = raw.where(~segmented).select(to_bytes).mapInArrow(_parse, _PARSED).where("page_id IS NOT NULL OR record_type <> 'continuation'")

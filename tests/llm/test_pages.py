@@ -65,3 +65,13 @@ def test_archive_round_trip(spark):
         else:
             assert (record["record_type"], record["refers_to"], bytes(record["payload"])) == ("response", None, (html or "").encode())
     assert got[None]["refers_to"] == "6"
+
+
+def test_segments_are_told_by_the_whole_header(spark):
+    quoting = "<p>A header line:\r\nWARC-Segment-Number: 2\r\nand more</p>"
+    long_page = "<p>" + "long " * 10_000 + "</p>"
+    rows = [(1, "http://x/" + "a" * 3000, long_page), (2, "http://x/2", quoting), (3, "http://x/?q=WARC-Segment-Number:", "<p>short</p>")]
+    path = f"{output_dir(spark, 'test-archives')}/{uuid.uuid4().hex}"
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = {r["page_id"]: (r["url"], bytes(r["payload"] or b"")) for r in read_archive(spark, path).collect()}
+    assert got == {str(k): (url, html.encode()) for k, url, html in rows}
