@@ -9,6 +9,8 @@ such place is then compared with the item by weighted shingles.
 Windows are about as long as the items; items of similar length share a window length. A
 window only starts at every ``step``-th word, and items are fingerprinted at ``step``
 successive offsets, so a copied item meets one of its fingerprints wherever it stands.
+Longer items are also fingerprinted by their first, middle and last third: changed words that
+stand side by side leave one third as it was.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ MIN_SIMILARITY = 0.8
 ITEM_BYTES = 256 << 10
 _LENGTH_RATIO = 1.5
 _BLOCKS = 4
+_PARTS = 3
+#: Shorter items are no near copies once a word inside them is changed.
+_LEAST_IN_PARTS = 48
 _HEAVIEST = 8
 #: Words whose votes are summed at once.
 _PIECE = 1 << 14
@@ -106,6 +111,21 @@ class ItemIndex:
     windows: list[WindowIndex]
 
 
+def _window_index(votes: np.ndarray, window: int, step: int, first: np.ndarray, item: np.ndarray, offset: np.ndarray) -> WindowIndex:
+    """The windows that begin at ``offset`` and the next ``step - 1`` words of each item."""
+    item, offset = np.repeat(item, step), (offset[:, None] + np.arange(step)).ravel()
+    prints = _prints(votes, first[item] + offset, window)
+    flips = _near_values()
+    list_at, lists = [], []
+    for block in range(_BLOCKS):
+        value = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
+        near = (value[:, None] ^ flips).ravel()
+        order = np.argsort(near, kind="stable")
+        list_at.append(np.concatenate([[0], np.cumsum(np.bincount(near, minlength=1 << 16))]))
+        lists.append(order // len(flips))
+    return WindowIndex(window, step, prints, item, offset, list_at, lists)
+
+
 def index_items(ids: list, texts: pa.Array) -> ItemIndex:
     words = split_words(texts)
     weights, lengths = _weights(words), np.diff(words.first)
@@ -117,18 +137,12 @@ def index_items(ids: list, texts: pa.Array) -> ItemIndex:
         of_size = np.flatnonzero((lengths >= shortest) & (lengths < max(shortest + 1, shortest * _LENGTH_RATIO)))
         left = left[left > lengths[of_size].max()]
         step = max(1, shortest // 5)
-        window = shortest - step + 1
-        item, offset = np.repeat(of_size, step), np.tile(np.arange(step), len(of_size))
-        prints = _prints(votes, words.first[item] + offset, window)
-        flips = _near_values()
-        list_at, lists = [], []
-        for block in range(_BLOCKS):
-            value = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            near = (value[:, None] ^ flips).ravel()
-            order = np.argsort(near, kind="stable")
-            list_at.append(np.concatenate([[0], np.cumsum(np.bincount(near, minlength=1 << 16))]))
-            lists.append(order // len(flips))
-        windows.append(WindowIndex(window, step, prints, item, offset, list_at, lists))
+        windows.append(_window_index(votes, shortest - step + 1, step, words.first, of_size, np.zeros(len(of_size), np.int64)))
+        if shortest >= _LEAST_IN_PARTS:
+            part = shortest // _PARTS
+            step = part // 3
+            offsets = (lengths[of_size, None] - part) * np.arange(_PARTS) // (_PARTS - 1)
+            windows.append(_window_index(votes, part - step + 1, step, words.first, np.repeat(of_size, _PARTS), offsets.ravel()))
     return ItemIndex(ids, lengths, shingles, windows)
 
 

@@ -144,6 +144,28 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, odd_documents):
     assert decontamination.find_benchmark_items(odd_documents, items.where("false")).count() == 0
 
 
+def test_near_copies_with_changes_side_by_side_are_found():
+    rng = random.Random(8)
+    items = [made_up_words(n, 300 + k) for k, n in enumerate([100, 140, 200, 290] * 10)]
+    copies = []
+    for k, item in enumerate(items):
+        for _ in range(15):
+            n = rng.randint(len(item) // 20, len(item) // 14)
+            at = rng.randint(0, len(item) - n)
+            changed = item[:at] + [f"new{rng.random()}"[:len(word)] + "x" for word in item[at:at + n]] + item[at + n:]
+            copies.append((k, made_up_words(rng.randint(0, 40), len(copies)), changed))
+    index = decontamination.index_items(list(range(len(items))), pa.array([" ".join(item) for item in items]))
+    words = split_words(pa.array([" ".join([*before, *changed]) for _, before, changed in copies]))
+    found = {(text, item) for text, item, *_ in decontamination.find_items(words, index, 0.8)}
+    want = set()
+    for text, (k, before, changed) in enumerate(copies):
+        sets = [{tuple(w[i:i + 5]): sum(min(8, len(x)) for x in w[i:i + 5]) for i in range(len(w) - 4)} for w in (items[k], changed)]
+        shared = sum(n for shingle, n in sets[0].items() if shingle in sets[1])
+        if shared >= 0.8 * (sum(sets[0].values()) + sum(sets[1].values()) - shared):
+            want.add((text, k))
+    assert len(want) > 200 and want <= found
+
+
 def test_index_finds_every_fingerprint_within_the_radius():
     rng = np.random.default_rng(1)
     index = decontamination.index_items([0, 1], pa.array([" ".join(made_up_words(40, 1)), " ".join(made_up_words(41, 2))])).windows[0]
