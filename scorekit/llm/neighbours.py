@@ -5,8 +5,9 @@ random orders, and then each round joins the neighbours of every vector with one
 neighbours of a neighbour are likely neighbours. Queries walk the graph greedily from their own
 node and keep the best vectors seen.
 
-Equal vectors share one node, so a common vector is compared once. Building compares vectors
-rounded to one byte a component; queries compute exact cosines in double precision.
+Equal vectors share one node, so a common vector is compared once. Building and walking compare
+vectors in single precision, which still tells near copies apart; the best vectors seen get
+exact cosines in double precision.
 """
 
 from __future__ import annotations
@@ -47,19 +48,19 @@ def _matrix(column: pa.Array, kind=np.float64) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if pa.types.is_binary(column.type):
-        return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+        return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
     return column.flatten().to_numpy().astype(kind).reshape(len(column), -1)
 
 
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors of length 1 rounded to a byte a component, and their places in the random orders."""
+    """Vectors of length 1 in single precision, and their places in the random orders."""
     for batch in batches:
         if not batch.num_rows:
             continue
         vectors = _matrix(batch.column("vector"))
         vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        codes = np.round(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127).astype(np.int8)
+        codes = vectors.astype(np.float32)
         planes = np.random.default_rng(5).normal(size=(vectors.shape[1], ORDERS * ORDER_BITS))
         signs = (vectors @ planes > 0).reshape(-1, ORDERS, ORDER_BITS)
         places = signs @ (1 << np.arange(ORDER_BITS)[::-1])
@@ -114,7 +115,7 @@ def _best_edges(edges: DataFrame) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rounded vectors as ``(node, code)`` and the graph as ``(node, other)``: about the
+    """The vectors in single precision as ``(node, code)`` and the graph as ``(node, other)``: about the
     ``DEGREE`` nearest others of every node."""
     coded = materialise(nodes.mapInArrow(_codes, "node long, code binary, places array<long>"), "codes")
     edges = None
@@ -142,11 +143,11 @@ def neighbour_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cosines of ``query_vector`` and ``vector``, rounded vectors or exact ones."""
+    """Cosines of ``query_vector`` and ``vector``, in single precision or exact."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        a, b = _matrix(batch.column("query_vector")), _matrix(batch.column("vector"))
+        a, b = (_matrix(batch.column(c)).astype(np.float64, copy=False) for c in ("query_vector", "vector"))
         near = np.einsum("ij,ij->i", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
         yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("node"), pa.array(near, pa.float64())],
                                          ["query", "node", "near"])

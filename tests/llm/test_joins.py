@@ -147,6 +147,21 @@ def test_a_short_passage_beside_a_long_one_is_found():
     assert align(here, there, 0) == [(0, 500, 0, 500), (530, 590, 600, 60)]
 
 
+def test_neighbours_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] + 0.003 * rng.normal(size=(1000, 64))
+    found = nearest_neighbours(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>"),
+                               F.col("vec_id") % 30 == 0).toPandas()
+    exact = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query, rows in found.groupby("query_id"):
+        near = exact @ exact[query]
+        near[query] = -2
+        hits += len(set(rows.vec_id) & set(np.argsort(-near)[:5]))
+    assert hits >= 0.9 * 5 * 100, hits
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
