@@ -68,6 +68,12 @@ def files_digest(spark: SparkSession, path: str) -> str:
     return _digest("\n".join(sorted(seen)))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files at ``path``."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def output_dir(spark: SparkSession, table: str) -> str:
     return f"{shared_root(spark)}/{OUTPUT_SUBDIR}/{table}"
 
