@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import output_dir, read_table
+from scorekit.io import output_dir, read_table, table_path
 from scorekit.llm.decontamination import find_benchmark_items
 from scorekit.llm.jaccard_join import jaccard_components
 from scorekit.llm.licences import scan_licences
@@ -21,11 +21,13 @@ from scorekit.llm.mixing import mix_sources
 from scorekit.llm.neighbours import nearest_neighbours
 from scorekit.llm.quality import score_quality
 from scorekit.llm.repeated_passages import repeated_passages
-from scorekit.llm.tables import materialise
+from scorekit.llm.sharding import write_shards
+from scorekit.llm.tables import materialise, remove_at_exit
 from scorekit.llm.token_counts import count_tokens
 from scorekit.llm.warc import read_archive, write_archive
 
 TOKENIZER = "word_bpe_49k.json"
+SHARDS = 16
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,14 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into 16 shards of equal row counts and report what each slot holds."""
+    path = f"{output_dir(spark, 'shards')}/{uuid.uuid4().hex}"
+    shards = write_shards(spark, table_path(data_dir, "documents"), path, SHARDS)
+    remove_at_exit(spark, path)
+    return shards.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
