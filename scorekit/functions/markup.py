@@ -29,9 +29,11 @@ def scan(html: str) -> Iterator[tuple[str, str, str]]:
 
     ``content`` is the attribute text of an opened element, the text itself (character
     references not decoded), or the content of a raw-text element. Comments, declarations
-    and a tag that the page's end cuts off are left out.
+    and a tag that the page's end cuts off are left out. A title without an end tag doesn't take
+    the rest of the page for itself: it is an element like any other.
     """
     at, end = 0, len(html)
+    title_ends = True
     while at < end:
         mark = html.find("<", at)
         if mark < 0:
@@ -62,8 +64,11 @@ def scan(html: str) -> Iterator[tuple[str, str, str]]:
             yield CLOSE, tag, ""
             continue
         yield OPEN, tag, html[name.end():at - 1]
-        if tag in RAW_TEXT:
+        if tag in RAW_TEXT and (title_ends or tag != "title"):
             stop = _RAW_END[tag].search(html, at)
+            if not stop and tag == "title":
+                title_ends = False
+                continue
             yield RAW, tag, html[at:stop.start() if stop else end]
             at = stop.start() if stop else end
 

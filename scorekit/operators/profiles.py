@@ -48,7 +48,7 @@ def column_profile(frames: dict[str, DataFrame], roles: ChurnColumns) -> DataFra
             elif c in roles.categorical or dict(df.dtypes)[c] == "string":
                 val, missing, bad, text = F.lit(None).cast("double"), is_missing(raw), F.lit(False), F.when(~is_missing(raw), raw)
             else:
-                val, missing, bad, text = raw.cast("double"), raw.isNull(), F.lit(False), F.lit(None).cast("string")
+                val, missing, bad, text = raw.cast("double"), raw.isNull(), F.lit(False), raw.cast("string")
             items.append(F.struct(F.lit(c).alias("column_name"), val.alias("v"), missing.alias("m"),
                                   bad.alias("b"), text.alias("t")))
         parts.append(df.select(F.lit(name).alias(SOURCE_COL), F.explode(F.array(*items)).alias("_c"))
@@ -60,7 +60,8 @@ def column_profile(frames: dict[str, DataFrame], roles: ChurnColumns) -> DataFra
         F.count(F.lit(1)).alias("n"),
         F.count_if("m").alias("n_missing"),
         F.count_if("b").alias("n_invalid"),
-        (F.count_distinct("v") + F.count_distinct("t")).cast("long").alias("n_distinct"),
+        # Whole-number ids are told apart as text: doubles merge those above 2^53.
+        (F.count_distinct(F.when(F.col("t").isNull(), F.col("v"))) + F.count_distinct("t")).cast("long").alias("n_distinct"),
         F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"))
 
 

@@ -1,6 +1,6 @@
 -- Per export and column: lines, missing, unparseable and distinct counts, range and mean.
 WITH cells AS (
-SELECT 'churn_source_a' AS source, 'customer_id' AS column_name, CAST(customer_id AS DOUBLE) AS v, customer_id IS NULL AS m, false AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_a
+SELECT 'churn_source_a' AS source, 'customer_id' AS column_name, CAST(customer_id AS DOUBLE) AS v, customer_id IS NULL AS m, false AS b, CAST(customer_id AS VARCHAR) AS tx FROM churn_source_a
 UNION ALL
 SELECT 'churn_source_a' AS source, 'age' AS column_name, CASE WHEN NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND regexp_full_match(age, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(age AS DOUBLE)) THEN TRY_CAST(age AS DOUBLE) END AS v, (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AS m, (NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND (CASE WHEN NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND regexp_full_match(age, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(age AS DOUBLE)) THEN TRY_CAST(age AS DOUBLE) END) IS NULL) AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_a
 UNION ALL
@@ -26,7 +26,7 @@ SELECT 'churn_source_a' AS source, 'days_since_contact' AS column_name, CASE WHE
 UNION ALL
 SELECT 'churn_source_a' AS source, 'churn' AS column_name, CAST(CASE WHEN churn IN ('0', '0.0') THEN 0 WHEN churn IN ('1', '1.0') THEN 1 END AS DOUBLE) AS v, (churn IS NULL OR churn IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AS m, (NOT (churn IS NULL OR churn IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND (CASE WHEN churn IN ('0', '0.0') THEN 0 WHEN churn IN ('1', '1.0') THEN 1 END) IS NULL) AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_a
 UNION ALL
-SELECT 'churn_source_b' AS source, 'customer_id' AS column_name, CAST(customer_id AS DOUBLE) AS v, customer_id IS NULL AS m, false AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_b
+SELECT 'churn_source_b' AS source, 'customer_id' AS column_name, CAST(customer_id AS DOUBLE) AS v, customer_id IS NULL AS m, false AS b, CAST(customer_id AS VARCHAR) AS tx FROM churn_source_b
 UNION ALL
 SELECT 'churn_source_b' AS source, 'age' AS column_name, CASE WHEN NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND regexp_full_match(age, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(age AS DOUBLE)) THEN TRY_CAST(age AS DOUBLE) END AS v, (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AS m, (NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND (CASE WHEN NOT (age IS NULL OR age IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND regexp_full_match(age, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(age AS DOUBLE)) THEN TRY_CAST(age AS DOUBLE) END) IS NULL) AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_b
 UNION ALL
@@ -51,5 +51,5 @@ UNION ALL
 SELECT 'churn_source_b' AS source, 'churn' AS column_name, CAST(CASE WHEN churn IN ('0', '0.0') THEN 0 WHEN churn IN ('1', '1.0') THEN 1 END AS DOUBLE) AS v, (churn IS NULL OR churn IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AS m, (NOT (churn IS NULL OR churn IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '#N/A', '#N/A N/A', '#NA', '<NA>', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN')) AND (CASE WHEN churn IN ('0', '0.0') THEN 0 WHEN churn IN ('1', '1.0') THEN 1 END) IS NULL) AS b, CAST(NULL AS VARCHAR) AS tx FROM churn_source_b
 )
 SELECT source, column_name, count(*) AS n, count(*) FILTER (WHERE m) AS n_missing, count(*) FILTER (WHERE b) AS n_invalid,
-       count(DISTINCT v) + count(DISTINCT tx) AS n_distinct, min(v) AS min, max(v) AS max, avg(v) AS mean
+       count(DISTINCT CASE WHEN tx IS NULL THEN v END) + count(DISTINCT tx) AS n_distinct, min(v) AS min, max(v) AS max, avg(v) AS mean
 FROM cells GROUP BY source, column_name

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from scorekit.functions.html import page_content
 from scorekit.operators.search import hits_json, normalise_hits, normalise_queries, search_records
 from scorekit.operators.web import classify_addresses, page_records, url_decisions
 
@@ -157,3 +158,8 @@ def test_utf8_repair_matches_python(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, b binary")
     for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect():
         assert r["s"] == cases[r["i"]].decode("utf-8", "replace")
+
+
+def test_title_without_end_tag_leaves_the_page_readable():
+    assert page_content("<head><title>Foo</head><h1>Bar</h1><p>Text") == ("Bar", "Bar\nText")
+    assert page_content("<title>Foo</title><title>Two<p>Text")[0] == "Foo"
