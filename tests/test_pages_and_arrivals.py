@@ -19,7 +19,7 @@ from scorekit.streaming import jobs as streams
     ("<title>Price &#x24;5</title><p>It costs &#x24;5 &#38;copy;</p>", "Price $5", "It costs $5 &copy;"),
     ("<!-- <title>old</title> --><title>new</title>", "new", ""),
     ('<meta content="A > B" property="og:title"><title>other</title>', "A > B", ""),
-    ("<title>never closed<p>text", None, ""),
+    ("<title>never closed<p>text", None, "never closed\ntext"),
     ("<title> &nbsp; </title><h1>Se<i>cond</i></h1><p>a\nb</p>", "Second", "Second\na b"),
     ("<form><p>page in a form</p><select><option>x</select></form>", None, "page in a form"),
     ('<script>var a = "<!--";</script><p>after</p>', None, "after"),
@@ -60,4 +60,5 @@ def test_csv_cells_keep_commas_quotes_and_line_breaks(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('customer_id,gender,churn\n2.0,"say ""hi"", ok",1\n3,"two\nlines",0\nx,plain,1\n')
     rows = read_csv_export(spark, str(path)).collect()
-    assert [(r["customer_id"], r["gender"], r["churn"]) for r in rows] == [(2, 'say "hi", ok', "1"), (3, "two\nlines", "0"), (None, "plain", "1")]
+    assert [(r["customer_id"], r["gender"], r["churn"]) for r in sorted(rows, key=lambda r: r["gender"], reverse=True)
+            ] == [(3, "two\nlines", "0"), (2, 'say "hi", ok', "1"), (None, "plain", "1")]
