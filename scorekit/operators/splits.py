@@ -47,15 +47,21 @@ def quota_counts(class_counts: dict[int, int], share: float) -> dict[int, tuple[
     if small:
         raise ValueError(f"classes {small} have fewer than two lines; cannot stratify")
     n_held = math.ceil(round(share * n, 9))
-    n_keep = n - n_held
-    keep = {c: (n_keep * k) // n for c, k in class_counts.items()}
-    short = n_keep - sum(keep.values())
-    by_remainder = sorted(class_counts, key=lambda c: (-((n_keep * class_counts[c]) % n), c))
-    for c in by_remainder[:short]:
-        keep[c] += 1
+    keep = class_shares(class_counts, n - n_held)
     return {c: (keep[c], class_counts[c] - keep[c]) for c in class_counts}
 
 
+def class_shares(class_counts: dict[int, int], lines: int) -> dict[int, int]:
+    """``lines`` lines shared out in proportion to the classes, by largest remainder (lower class first on ties)."""
+    n = sum(class_counts.values())
+    shares = {c: (lines * k) // n for c, k in class_counts.items()}
+    short = lines - sum(shares.values())
+    by_remainder = sorted(class_counts, key=lambda c: (-((lines * class_counts[c]) % n), c))
+    for c in by_remainder[:short]:
+        shares[c] += 1
+    return shares
+
+
 def seeded_hash(key: list[str], seed: int, salt: str):
     parts = [F.lit(str(seed)), F.lit(salt)] + [F.col(c).cast("string") for c in key]
     return F.md5(F.concat_ws(":", *parts))
@@ -110,3 +116,19 @@ def stratified_folds(df: DataFrame, label: str, key: list[str], k: int, seed: in
         running += sizes[c]
     return (ranked.withColumn(fold_col, F.pmod(_per_class(label, offsets) + F.col("_r"), F.lit(k)).cast("int"))
             .drop("_r"))
+
+
+def nested_samples(df: DataFrame, label: str, key: list[str], parts: list[int], seed: int,
+                   salt: str = "samples", sample_col: str = "sample") -> DataFrame:
+    """Class-proportional samples of 1/part of the rows, rounded up, for falling ``parts``.
+
+    ``sample_col`` is the index of the first sample a row is in; it is in all later ones too. Rows
+    outside every sample have none.
+    """
+    ranked, sizes = _ranked_by_hash(df, label, key, seed, salt)
+    total, quota, first = sum(sizes.values()), dict.fromkeys(sizes, 0), []
+    for index, part in enumerate(parts if sizes else []):
+        # With three or more classes a larger sample could owe a class one row less than before.
+        quota = {c: max(quota[c], n) for c, n in class_shares(sizes, -(-total // part)).items()}
+        first.append(F.when(F.col("_r") < _per_class(label, quota), F.lit(index)))
+    return ranked.withColumn(sample_col, F.coalesce(*first, F.lit(None).cast("int"))).drop("_r")

@@ -12,6 +12,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import product
+from statistics import mean, pstdev
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,7 @@ from scorekit.operators.metrics import (METRIC_EXPRS, accuracy_expr, classificat
 from scorekit.operators.models import ForestParams, apply_cutoff, fit_pipeline, forest, score_positive
 from scorekit.operators.labels import apply_label_codes, fit_label_codes
 from scorekit.operators.profiles import column_profile, row_audit, source_overlap, split_drift
-from scorekit.operators.splits import number_copies, stratified_assign, stratified_folds
+from scorekit.operators.splits import nested_samples, number_copies, stratified_assign, stratified_folds
 from scorekit.operators.thresholds import best_threshold, threshold_sweep
 from scorekit.plans.runs import experiment_best_run
 from scorekit.sources.csv import read_csv_exports
@@ -475,86 +476,117 @@ def grid_params(grid: dict = PARAM_GRID) -> list[dict]:
     return [dict(zip(keys, values)) for values in product(*[grid[k] for k in keys])]
 
 
-def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRID, k: int = N_FOLDS,
-                      parallelism: int | None = None) -> DataFrame:
-    """Mean and population std of fold AUC per forest setting; rank, best flag; the
-    best setting is refitted on all training lines and kept.
+def setting_params(setting: dict) -> ForestParams:
+    """Forest parameters of one setting of the grid."""
+    share = setting["max_features"]
+    return ForestParams(n_estimators=setting["n_estimators"], max_depth=setting["max_depth"],
+                        min_samples_leaf=setting["min_samples_leaf"], min_samples_split=setting["min_samples_split"],
+                        max_features=share if share == "sqrt" else float(share), seed=SEED)
+
+
+def fold_aucs(folds: DataFrame, settings: list[dict], k: int = N_FOLDS, parallelism: int | None = None) -> list[list[float]]:
+    """AUC of every forest setting on every fold of ``folds``, which has a ``fold`` column.
 
     Per fold, the featurizer is fitted once and its output cached; the forests of
     all distinct settings are then fitted and scored concurrently (``parallelism`` at a
     time, by default one per task slot), each a distributed MLlib job, and one grouped
-    AUC measures all their scores.
+    AUC measures all their scores. A fold that lacks a class to fit or to score counts 0.5.
     """
-    import math
+    spark = folds.sparkSession
     parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
-    # Many forests train at once here, so the folds keep their natural partitioning:
-    # spreading each fit over every core as well would only add scheduling overhead.
-    folds = fold_lines(spark, data_dir, k).checkpoint()
-    combos = grid_params(grid)
     numeric = numeric_columns(folds)
-    cats = list(ROLES.categorical)
-
-    def params_of(c: dict) -> ForestParams:
-        mf = c["max_features"]
-        return ForestParams(n_estimators=c["n_estimators"], max_depth=c["max_depth"],
-                            min_samples_leaf=c["min_samples_leaf"], min_samples_split=c["min_samples_split"],
-                            max_features=mf if mf == "sqrt" else float(mf), seed=SEED)
-
     # Settings that MLlib can't tell apart share a forest.
     first_like: dict[tuple, int] = {}
     same_as = []
-    for i, c in enumerate(combos):
-        p = params_of(c)
+    for i, setting in enumerate(settings):
+        p = setting_params(setting)
         same_as.append(first_like.setdefault((p.n_estimators, p.depth(), p.min_instances(), p.max_features), i))
     distinct = sorted(set(same_as))
+    classes = {(r["fold"], r[ROLES.label]) for r in folds.select("fold", ROLES.label).distinct().collect()}
 
-    aucs: dict[tuple[int, int], float] = {}
+    aucs = [[0.5] * k for _ in settings]
     for f in range(k):
+        if len({c for fold, c in classes if fold != f}) < 2 or len({c for fold, c in classes if fold == f}) < 2:
+            continue
         fit_part = folds.filter(F.col("fold") != f)
         eval_part = folds.filter(F.col("fold") == f)
-        featurizer = ChurnFeaturizer(numericCols=numeric, categoricalCols=cats).fit(fit_part)
+        featurizer = ChurnFeaturizer(numericCols=numeric, categoricalCols=list(ROLES.categorical)).fit(fit_part)
         n_features = len(featurizer.feature_names())
         prepared = featurizer.transform(fit_part).withColumn(ROLES.label, F.col(ROLES.label).cast("double")).cache()
         evaluated = featurizer.transform(eval_part).cache()
         scores = new_version_path(spark, "churn_grid_scores")
 
         def fit_and_score(i: int) -> None:
-            model = forest(params_of(combos[i]), n_features, label=ROLES.label).fit(prepared)
+            model = forest(setting_params(settings[i]), n_features, label=ROLES.label).fit(prepared)
             score = vector_to_array("probability").getItem(1).alias("score")
             model.transform(evaluated).select(ROLES.label, score).write.parquet(f"{scores}/setting={i}")
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             list(pool.map(fit_and_score, distinct))
-        for row in roc_auc(spark.read.parquet(scores), ["setting"], label=ROLES.label).collect():
-            for i, first in enumerate(same_as):
-                if first == row["setting"]:
-                    aucs[(i, f)] = row["roc_auc"]
+        measured = {r["setting"]: r["roc_auc"] for r in roc_auc(spark.read.parquet(scores), ["setting"], label=ROLES.label).collect()}
+        for i, first in enumerate(same_as):
+            aucs[i][f] = measured[first]
         prepared.unpersist()
         evaluated.unpersist()
+    return aucs
 
-    rows = []
-    for i, c in enumerate(combos):
-        vals = [aucs[(i, f)] for f in range(k)]
-        mean = sum(vals) / k
-        std = math.sqrt(sum((v - mean) ** 2 for v in vals) / k)
-        rows.append([c, mean, std])
+
+def churn_grid_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRID, k: int = N_FOLDS,
+                      parallelism: int | None = None) -> DataFrame:
+    """Mean and population std of fold AUC per forest setting; rank, best flag; the
+    best setting is refitted on all training lines and kept."""
+    # Many forests train at once here, so the folds keep their natural partitioning:
+    # spreading each fit over every core as well would only add scheduling overhead.
+    folds = fold_lines(spark, data_dir, k).checkpoint()
+    combos = grid_params(grid)
+    rows = [[c, mean(aucs), pstdev(aucs)] for c, aucs in zip(combos, fold_aucs(folds, combos, k, parallelism))]
     means = [r[1] for r in rows]
     out = []
     best_done = False
-    for i, (c, mean, std) in enumerate(rows):
-        rank = 1 + sum(1 for m in means if m > mean)
+    for c, mean_auc, std_auc in rows:
+        rank = 1 + sum(1 for m in means if m > mean_auc)
         best = rank == 1 and not best_done
         best_done = best_done or best
         out.append((c["max_depth"], c["max_features"], c["min_samples_leaf"], c["min_samples_split"],
-                    c["n_estimators"], float(mean), float(std), rank, best))
+                    c["n_estimators"], float(mean_auc), float(std_auc), rank, best))
     best_combo = next(combos[i] for i, r in enumerate(out) if r[-1])
-    model = _fit(folds, params_of(best_combo))
+    model = _fit(folds, setting_params(best_combo))
     save_model(spark, model, "churn_grid_best", CONFIGURED_CUTOFF)
     schema = ("max_depth int, max_features string, min_samples_leaf int, min_samples_split int, "
               "n_estimators int, mean_auc double, std_auc double, rank int, best boolean")
     return spark.createDataFrame(out, schema)
 
 
+def churn_halving_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_GRID, k: int = N_FOLDS,
+                         rounds: int = 4, parallelism: int | None = None) -> DataFrame:
+    """Search the forest settings in rounds that keep the best third, each on three times the lines.
+
+    Most settings are only ever fitted on a small class-proportional sample, and the last few on
+    all training lines. One row per setting: the rounds it took part in, and the lines and mean
+    fold AUC of its last one. The winner is refitted on all training lines and kept as
+    ``churn_halving_best``.
+    """
+    train = split_lines(spark, data_dir).filter(F.col("split") == "train")
+    parts = [3 ** (rounds - 1 - r) for r in range(rounds)]
+    lines = nested_samples(train, ROLES.label, LINE_KEY, parts, SEED).checkpoint()
+    settings = grid_params(grid)
+    running, results = list(range(len(settings))), {}
+    for r in range(rounds):
+        sample = lines.filter(F.col("sample") <= r).drop("sample")
+        folds = stratified_folds(sample, ROLES.label, LINE_KEY, k, SEED).checkpoint()
+        n_lines = folds.count()
+        aucs = fold_aucs(folds, [settings[i] for i in running], k, parallelism)
+        results |= {i: (r + 1, n_lines, mean(fold)) for i, fold in zip(running, aucs)}
+        ranked = sorted(running, key=lambda i: (-results[i][2], i))
+        running = sorted(ranked[:-(-len(ranked) // 3)])
+    best = ranked[0]
+    save_model(spark, _fit(lines.drop("sample"), setting_params(settings[best])), "churn_halving_best", CONFIGURED_CUTOFF)
+    rows = [(s["max_depth"], s["max_features"], s["min_samples_leaf"], s["min_samples_split"], s["n_estimators"],
+             *results[i], i == best) for i, s in enumerate(settings)]
+    return spark.createDataFrame(rows, "max_depth int, max_features string, min_samples_leaf int, min_samples_split int, "
+                                       "n_estimators int, rounds int, n_lines long, mean_auc double, best boolean")
+
+
 def churn_threshold_tune(spark: SparkSession, data_dir: str, metric: str = "f1") -> DataFrame:
     """Tune the cutoff on validation lines, refit on fit + validation lines and compare
     the test metric at 0.5, the configured cutoff and the tuned cutoff."""
