@@ -17,9 +17,13 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_SUBDIR = "scorekit"
+#: Tables that are merged into are divided into so many parts, in folders named by this column.
+STORE_PARTS = 32
+PART_COL = "key_part"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -138,6 +142,49 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
     return reader.parquet(versions[-1])
 
 
+def read_parts(spark: SparkSession, table: str, schema) -> DataFrame:
+    """A table kept by :func:`merge_rows`: the newest version of each of its parts."""
+    newest: dict[str, str] = {}
+    for version in list_versions(spark, table):
+        fs, folder, _ = _hadoop_fs(spark, version)
+        for status in fs.listStatus(folder):
+            if status.getPath().getName().startswith(f"{PART_COL}="):
+                newest[status.getPath().getName()] = str(status.getPath())
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*newest.values())
+
+
+def merge_rows(rows: DataFrame, table: str, key: list[str], newest: list[str] | None = None, parts: int = STORE_PARTS) -> DataFrame:
+    """Insert ``rows``, one per ``key``, into a kept table or replace the rows that have their key.
+
+    With ``newest``, a stored row is only replaced by one that is larger in these columns. The
+    table is divided by a hash of the key, and only parts in which a row changes are written anew:
+    merging the same rows again writes nothing. Earlier versions stay, so readers aren't
+    disturbed. One writer at a time: of two that change the same part at once, one is lost.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    part = F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")
+    stored = read_parts(spark, table, rows.schema).withColumn(PART_COL, part)
+    match = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in [PART_COL, *key]]
+
+    def values(side: str, names: list[str]) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}") for c in names])
+
+    if newest:
+        better = values("new", newest) > values("old", newest)
+    else:  # as text, since maps can't be compared
+        better = F.to_json(values("new", columns)) != F.to_json(values("old", columns))
+    incoming = rows.withColumn(PART_COL, part).alias("new")
+    changed = (incoming.join(stored.alias("old"), match, "left").where(F.col(f"old.{PART_COL}").isNull() | better)
+               .select("new.*").checkpoint())
+    touched = [r[0] for r in changed.select(PART_COL).distinct().collect()]  # at most ``parts`` numbers
+    if touched:
+        kept = stored.where(F.col(PART_COL).isin(touched)).alias("old").join(changed.alias("new"), match, "left_anti")
+        write_version(kept.unionByName(changed).hint("rebalance", PART_COL), table, [PART_COL])
+    return read_parts(spark, table, rows.schema)
+
+
 def write_and_reload(df: DataFrame, table: str) -> DataFrame:
     """Persist ``df`` as a new version and return a DataFrame reading it back.
 

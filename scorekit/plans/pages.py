@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import read_latest, read_table, scoped, write_and_reload
+from scorekit.io import merge_rows, read_table, scoped, write_and_reload
 from scorekit.operators.web import (MAX_BYTES, cap_body, decode_utf8, latest_per_url, page_json,
                                     page_records as build_page_records, page_rows,
                                     read_responses)
@@ -69,16 +69,12 @@ def accepted_with_fetch_time(responses: DataFrame, resolutions: DataFrame) -> Da
 def merge_page_store(new_records: DataFrame, store: str = PAGE_STORE) -> DataFrame:
     """Upsert accepted records into the page store keyed by url; newer fetches win.
 
-    Merging is a max over (fetched_at, response_id) per url, so the result does
-    not depend on batch order and re-merging the same records changes nothing.
+    The winner is the largest (fetched_at, response_id) per url, so the result does
+    not depend on batch order and re-merging the same records changes nothing. Only
+    the parts of the store that hold a changed url are written.
     """
-    spark = new_records.sparkSession
     cols = ["url", "response_id", "fetched_at", "title", "text", "truncated", "bytes_read"]
-    current = read_latest(spark, store)
-    candidates = new_records.select(*cols)
-    if current is not None:
-        candidates = current.select(*cols).unionByName(candidates)
-    return write_and_reload(latest_per_url(candidates), store)
+    return merge_rows(latest_per_url(new_records.select(*cols)), store, ["url"], newest=["fetched_at", "response_id"])
 
 
 def page_latest_per_url(spark: SparkSession, data_dir: str) -> DataFrame:

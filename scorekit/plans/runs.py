@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.io import files_digest, read_latest, read_table, scoped, table_path, write_and_reload, write_version
+from scorekit.io import files_digest, merge_rows, read_latest, read_table, scoped, table_path, write_and_reload, write_version
 from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, calibration,
                                         classification_report, confusion_counts, f1_expr, lift_curve,
                                         normalise_metric, pr_curve,
@@ -153,13 +153,8 @@ JOURNAL_KEY = ["experiment", "run"]
 
 def upsert_journal(rows: DataFrame, table: str = JOURNAL_TABLE) -> DataFrame:
     """Merge journal rows into the journal table keyed by (experiment, run): a re-run
-    replaces its row and never adds a second. Writes a new version and returns it."""
-    spark = rows.sparkSession
-    current = read_latest(spark, table)
-    merged = rows
-    if current is not None:
-        merged = current.join(rows.select(*JOURNAL_KEY), on=JOURNAL_KEY, how="left_anti").unionByName(rows)
-    return write_and_reload(merged, table)
+    replaces its row and never adds a second. Returns the whole journal."""
+    return merge_rows(rows, table, JOURNAL_KEY, parts=1)
 
 
 def run_journal_record(spark: SparkSession, data_dir: str) -> DataFrame:
