@@ -103,9 +103,9 @@ def _find_seeds(min_words: int):
             first = np.repeat(edge, times)
             common = (np.repeat(times, times) >= _COMMON) & (doc != doc[first])
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(common, mix(doc.astype(np.int64).view(np.uint64)).view(np.int64), seed)), pa.array(seed), pa.array(doc.astype(np.int64)),
-                pa.array(at.astype(np.int32)), pa.array(doc[first].astype(np.int64), mask=~common),
-                pa.array(at[first].astype(np.int32), mask=~common)], ["place", "seed", "doc", "at", "other", "other_at"])
+                pa.array(seed), pa.array(doc.astype(np.int64)), pa.array(at.astype(np.int32)),
+                pa.array(doc[first].astype(np.int64), mask=~common), pa.array(at[first].astype(np.int32), mask=~common)],
+                ["seed", "doc", "at", "other", "other_at"])
     return run
 
 
@@ -340,8 +340,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     matches = (
-        texts.mapInArrow(_find_seeds(min_words), "place long, seed long, doc long, at int, other long, other_at int")
-        .repartition("place").sortWithinPartitions("seed", "doc", "at")
+        texts.mapInArrow(_find_seeds(min_words), "seed long, doc long, at int, other long, other_at int")
+        # Seeds that are matched already can go anywhere, so a common one doesn't fill a task.
+        .repartition(F.when(F.col("other").isNull(), F.col("seed")).otherwise(F.col("doc"))).sortWithinPartitions("seed", "doc", "at")
         .mapInArrow(_match, "doc long, at int, other long, other_at int, long boolean")
     )
     chains = (matches.repartition("doc").sortWithinPartitions("doc", "other", "at")
@@ -353,7 +354,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         chains.selectExpr("doc AS id", "from", "to").unionByName(chains.selectExpr("other AS id", "other_from AS from", "other_to AS to"))
         .distinct().groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("regions"))
     )
-    cut = materialise(texts.join(wanted, "id").mapInArrow(_cut_regions, "id long, from int, to int, words binary"), "regions")
+    # Texts only move if there are too many regions to broadcast.
+    cut = materialise(texts.join(sized_broadcast(wanted), "id").mapInArrow(_cut_regions, "id long, from int, to int, words binary"), "regions")
     own = cut.selectExpr("id AS doc", "from", "to", "words")
     other = cut.selectExpr("id AS other", "from AS other_from", "to AS other_to", "words AS other_words")
     return (
