@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -33,6 +34,7 @@ SEED_WINDOW = 8
 #: Seeds that this many documents of a batch share are matched within the batch.
 _COMMON = 8
 _GAP_COST = 0.1
+_ANCHOR_WORDS = 3
 _SEED_GAIN = 4.0
 _REGION = 32
 _MARGIN = 16
@@ -261,13 +263,52 @@ def align(here: np.ndarray, there: np.ndarray, shift: int, min_words: int = MIN_
 
 
 def _turned(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Where each word of ``here`` stands in ``there`` when words may be added or left out, or -1."""
+    """Where each word of ``here`` stands in ``there`` when words may be added or left out, or -1.
+
+    Runs of words that occur once on each side hold the alignment, as many as are in order on
+    both. Only what lies between them is compared word by word, so time grows little faster than length.
+    """
     turned = np.full(len(here), -1)
-    for a, b, n in SequenceMatcher(None, here.tolist(), there.tolist(), autojunk=False).get_matching_blocks():
-        turned[a:a + n] = np.arange(b, b + n)
+    a = c = 0
+    for b, d in [*_anchors(here, there), (len(here), len(there))]:
+        if (b < a or d < c) and b - a != d - c:
+            continue  # overlaps the run before and doesn't go on with it
+        if a < b and c < d:
+            for x, y, n in SequenceMatcher(None, here[a:b].tolist(), there[c:d].tolist(), autojunk=False).get_matching_blocks():
+                turned[a + x:a + x + n] = np.arange(c + y, c + y + n)
+        end = min(b + _ANCHOR_WORDS, len(here))
+        turned[b:end] = np.arange(d, d + end - b)
+        a, c = end, d + end - b
     return turned
 
 
+def _anchors(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
+    """Starts of runs that occur once on each side, the longest series that rises on both."""
+    sides = []
+    for words in (here, there):
+        runs = np.zeros(max(0, len(words) - _ANCHOR_WORDS + 1), np.uint64)
+        for k in range(_ANCHOR_WORDS):
+            runs += words[k:k + len(runs)].astype(np.uint64) * _PLACE[k]
+        values, first, times = np.unique(runs, return_index=True, return_counts=True)
+        sides.append((values[times == 1], first[times == 1]))
+    (values, at), (other_values, other) = sides
+    _, left, right = np.intersect1d(values, other_values, assume_unique=True, return_indices=True)
+    order = np.argsort(at[left])
+    at, other = at[left][order], other[right][order]
+    ends: list[int] = []      # the smallest end of a rising series of each length, as values and as places
+    places, back = [], np.full(len(at), -1)
+    for k, value in enumerate(other.tolist()):
+        length = bisect_left(ends, value)
+        back[k] = places[length - 1] if length else -1
+        ends[length:length + 1], places[length:length + 1] = [value], [k]
+    series = []
+    k = places[-1] if places else -1
+    while k >= 0:
+        series.append(k)
+        k = back[k]
+    return [(int(at[k]), int(other[k])) for k in reversed(series)]
+
+
 def _covered(stretches: list[tuple[int, int]]) -> int:
     return sum(end - start for start, end in stretches)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from made_up import made_up_words, odd_documents
+from scorekit.llm import repeated_passages as passages
 from scorekit.llm.components import connected_components
 from scorekit.llm.jaccard_join import jaccard_components, link_forest
 from scorekit.llm.neighbours import nearest_neighbours
@@ -181,3 +183,15 @@ def test_neighbours_reach_brute_force(spark):
         assert rows["rank"].tolist() == [1, 2, 3, 4, 5] and np.allclose(rows.score, near[rows.vec_id], atol=1e-9)
     assert set(found.query_id) == set(range(0, 1500, 50)) and hits >= 0.95 * 5 * 30
     assert found[found.query_id == 100].sort_values("rank").vec_id.tolist() == [50, 101, 102, 103, 104]
+
+
+def test_long_near_copies_are_aligned_in_order_and_fast():
+    rng = np.random.default_rng(1)
+    words = rng.zipf(1.3, 20_000).clip(0, 2000).astype(np.uint32)
+    changed = np.insert(words, np.arange(0, len(words), 40), rng.integers(0, 2000, 500).astype(np.uint32))
+    started = time.monotonic()
+    turned = passages._turned(words, changed)
+    assert time.monotonic() - started < 10
+    found = turned >= 0
+    assert found.mean() > 0.95
+    assert (words[found] == changed[turned[found]]).all() and (np.diff(turned[found]) > 0).all()
