@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType
 
-from scorekit.operators.metrics import (accuracy_expr, classification_report, confusion_from_counts,
+from scorekit.operators.joins import sized_broadcast
+from scorekit.operators.metrics import (SCORE_BUCKETS, accuracy_expr, classification_report, confusion_from_counts,
                                         roc_auc_from_counts, score_counts)
 from scorekit.operators.models import apply_cutoff
+from scorekit.operators.ranking import below_sums, quantile_bucket
 
 DEFAULT_CUTOFF = 0.146465
 GROUP = ["run_id", "split"]
@@ -64,13 +66,18 @@ def parse_params(params_json: Column) -> Column:
     return F.from_json(F.when(flat, quoted).otherwise(params_json), MapType(StringType(), StringType()))
 
 
+def with_previous_run(run_log: DataFrame) -> DataFrame:
+    """Each run that has one before it in its experiment, with that run's number and id."""
+    order = Window.partitionBy("experiment").orderBy("run")
+    return (run_log.select("experiment", "run", "run_id").distinct()
+            .withColumn("previous_run", F.lag("run").over(order)).withColumn("previous_id", F.lag("run_id").over(order))
+            .filter(F.col("previous_id").isNotNull()))
+
+
 def prediction_changes(predictions: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per run with a previous one in its experiment: test customers in both, those whose
     prediction was put right or spoiled, and the two-sided sign-test probability of so uneven a change."""
-    order = Window.partitionBy("experiment").orderBy("run")
-    pairs = (run_log.select("experiment", "run", "run_id").distinct()
-             .withColumn("previous_run", F.lag("run").over(order)).withColumn("previous_id", F.lag("run_id").over(order))
-             .filter(F.col("previous_id").isNotNull()))
+    pairs = with_previous_run(run_log)
     test = predictions.filter("split = 'test'").select("run_id", "customer_id", (F.col("prediction") == F.col("label")).alias("right"))
     now = test.join(F.broadcast(pairs.select("run_id", "previous_id")), on="run_id")  # the log has one line per run
     before = test.select(F.col("run_id").alias("previous_id"), "customer_id", F.col("right").alias("was_right"))
@@ -103,6 +110,63 @@ def _sign_test(fixed: pd.Series, broken: pd.Series) -> pd.Series:
     return pd.Series([probability(int(a), int(b)) for a, b in zip(fixed, broken)], dtype="float64")
 
 
+def auc_changes(clean: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per run with a previous one in its experiment: both test AUCs on the customers that both
+    scored, and the probability of so large a difference by chance (DeLong's paired test).
+
+    A customer's rank value is the share of the other class that the score puts on the right
+    side of it, ties counting half. The test needs only its change per customer. Rank values
+    are looked up by score in a table of counts, so no two customers are ever compared.
+    """
+    pairs = with_previous_run(run_log)
+    test = clean.filter("split = 'test'").select("run_id", "customer_id", "label", "score")
+    now = test.join(F.broadcast(pairs.select("run_id", "previous_id")), on="run_id")  # the log has one line per run
+    before = test.select(F.col("run_id").alias("previous_id"), "customer_id", "label", F.col("score").alias("was"))
+    both = now.join(before, on=["previous_id", "customer_id", "label"]).select("run_id", "label", "score", "was").checkpoint()
+
+    side = F.explode(F.array(F.struct(F.lit("now").alias("side"), F.col("score").alias("value")),
+                             F.struct(F.lit("before").alias("side"), F.col("was").alias("value"))))
+    by = ["run_id", "side"]
+    counts = score_counts(both.select("run_id", "label", side.alias("s")).select("run_id", "label", "s.*"), by, score="value")
+    below = below_sums(counts, by, "value", ["pos", "neg"], quantile_bucket(counts, "value", SCORE_BUCKETS))
+    sizes = both.groupBy("run_id").agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
+    # Twice the number of customers of the other class on the right side, so that ties stay whole numbers.
+    ranks = below.join(F.broadcast(sizes), on="run_id").select(
+        *by, "value", (2 * F.col("neg_below") + F.col("neg")).alias("of_positive"),
+        (2 * (F.col("positives") - F.col("pos_below")) - F.col("pos")).alias("of_negative")).checkpoint()
+
+    def side_ranks(name: str, score: str, out: str) -> DataFrame:
+        return sized_broadcast(ranks.filter(F.col("side") == name).select(
+            "run_id", F.col("value").alias(score), F.col("of_positive").alias(f"{out}_p"), F.col("of_negative").alias(f"{out}_n")))
+
+    ranked = (both.join(side_ranks("now", "score", "now"), on=["run_id", "score"])
+              .join(side_ranks("before", "was", "was"), on=["run_id", "was"]).join(F.broadcast(sizes), on="run_id"))
+    positive, negative = F.col("label") == 1, F.col("label") == 0
+
+    def wins(column: str) -> Column:
+        return F.sum(F.when(positive, F.col(column)).otherwise(0).cast("decimal(38,0)"))
+
+    p, n = (F.nullif(F.col(c).cast("double"), F.lit(0.0)) for c in ("positives", "negatives"))
+    changes = ranked.groupBy("run_id", "positives", "negatives").agg(
+        wins("now_p").alias("wins"), wins("was_p").alias("wins_before"),
+        F.var_samp(F.when(positive, (F.col("now_p") - F.col("was_p")) / (2 * n))).alias("var_p"),
+        F.var_samp(F.when(negative, (F.col("now_n") - F.col("was_n")) / (2 * p))).alias("var_n"))
+    variance = F.col("var_p") / p + F.col("var_n") / n
+    p_value = (F.when((F.col("positives") < 2) | (F.col("negatives") < 2), F.lit(None).cast("double"))
+               .when(F.col("wins") == F.col("wins_before"), 1.0).when(F.col("variance") == 0, 0.0)
+               .otherwise(F.round(_two_sided(F.abs(F.col("auc") - F.col("previous_auc")), F.col("variance")), 6)))
+    changes = (changes.withColumn("variance", variance).withColumn("auc", F.col("wins").cast("double") / (2 * p * n))
+               .withColumn("previous_auc", F.col("wins_before").cast("double") / (2 * p * n)))
+    return (pairs.join(changes.withColumn("p_value", p_value), on="run_id", how="left").na.fill(0, ["positives", "negatives"])
+            .select("experiment", "run", "previous_run", "positives", "negatives", "previous_auc", "auc", "p_value"))
+
+
+@F.pandas_udf(DoubleType())
+def _two_sided(difference: pd.Series, variance: pd.Series) -> pd.Series:
+    """Probability that a normal variable of this variance is at least so far from 0."""
+    return pd.Series([math.erfc(d / math.sqrt(2 * v)) if v and v > 0 else None for d, v in zip(difference, variance)], dtype="float64")
+
+
 def journal_rows(clean: DataFrame, run_log: DataFrame) -> DataFrame:
     """One row per run: parameters, notes and train/test accuracy, AUC and weighted P/R/F1.
 

@@ -16,7 +16,7 @@ from scorekit.operators.metrics import (accuracy_expr, balanced_accuracy_expr, c
                                         normalise_metric, pr_curve,
                                         roc_auc, roc_auc_binned, roc_curve, score_histogram,
                                         score_quantiles)
-from scorekit.operators.runs import (GROUP, apply_run_cutoffs, best_runs, clean_scores,
+from scorekit.operators.runs import (GROUP, apply_run_cutoffs, auc_changes, best_runs, clean_scores,
                                      journal_rows, prediction_changes, run_cutoffs, run_effects)
 from scorekit.operators.thresholds import (best_threshold, threshold_candidates,
                                            threshold_sweep)
@@ -172,6 +172,11 @@ def run_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_changes(_predictions(spark, data_dir), read_table(spark, data_dir, "run_log"))
 
 
+def run_auc_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's test AUC differs from the run before it by more than chance."""
+    return auc_changes(_clean(spark, data_dir), read_table(spark, data_dir, "run_log"))
+
+
 def experiment_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     journal = journal_rows(_clean(spark, data_dir), read_table(spark, data_dir, "run_log"))
     return best_runs(journal)

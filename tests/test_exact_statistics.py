@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from scorekit.operators.features import fit_medians
 from scorekit.operators.metrics import balanced_accuracy_expr, roc_auc, roc_auc_binned
 from scorekit.operators.ranking import quantile_bucket
-from scorekit.operators.runs import parse_params, prediction_changes
+from scorekit.operators.runs import auc_changes, parse_params, prediction_changes
 
 
 @pytest.mark.parametrize("n", [1, 2, 5001, 20000])
@@ -69,3 +70,46 @@ def test_prediction_changes_between_runs(spark):
     got = {r["run"]: tuple(r)[2:] for r in prediction_changes(predictions, log).collect()}
     assert got[3][:4] == (1, 8, 6, 1) and got[3][4] == pytest.approx(2 * (1 + 7) / 2 ** 7)
     assert got[4] == (3, 0, 0, 0, 1.0) and len(got) == 2
+
+
+def _pairwise_auc_test(rows: list[tuple]) -> tuple:
+    """DeLong's paired test by comparing all positives with all negatives; rows are (label, before, now)."""
+    positives, negatives = [r for r in rows if r[0] == 1], [r for r in rows if r[0] == 0]
+    if not positives or not negatives:
+        return len(positives), len(negatives), None, None, None
+
+    def wins(p, n, side):
+        return Fraction(1 + (p[side] > n[side]) - (p[side] < n[side]), 2)
+    of_p = [[sum(wins(p, n, side) for n in negatives) / len(negatives) for p in positives] for side in (1, 2)]
+    of_n = [[sum(wins(p, n, side) for p in positives) / len(positives) for n in negatives] for side in (1, 2)]
+    before, now = (sum(side) / len(side) for side in of_p)
+    if len(positives) < 2 or len(negatives) < 2:
+        return len(positives), len(negatives), float(before), float(now), None
+    v = sum(statistics.variance([b - a for a, b in zip(*side)]) / len(side[0]) for side in (of_p, of_n))
+    p = 1.0 if before == now else 0.0 if v == 0 else round(2 * (1 - statistics.NormalDist().cdf(float(abs(now - before)) / float(v) ** 0.5)), 6)
+    return len(positives), len(negatives), float(before), float(now), p
+
+
+def test_auc_changes_match_the_pairwise_definition(spark):
+    rng = random.Random(12)
+    sizes = {2: 80, 3: 80, 4: 3, 5: 0, 6: 40}
+    scores, want = {1: {c: (rng.randint(0, 1), rng.randint(0, 9) / 10) for c in range(100)}}, {}
+    for run, size in sizes.items():
+        shift = 0.3 if run == 3 else 0.0
+        scores[run] = {c: (int(rng.random() < 0.4), min(1.0, rng.randint(0, 9) / 10 + shift)) for c in range(size)}
+        for c in list(scores[run])[: size * 9 // 10]:  # most customers keep their label, and run 6 its scores
+            if c in scores[run - 1]:
+                scores[run][c] = (scores[run - 1][c][0], scores[run][c][1])
+    scores[7] = dict(scores[6])
+    for run in range(2, 8):
+        shared = [(label, scores[run - 1][c][1], score) for c, (label, score) in scores[run].items()
+                  if c in scores[run - 1] and scores[run - 1][c][0] == label]
+        want[run] = (run - 1, *_pairwise_auc_test(shared))
+    clean = spark.createDataFrame([(10 + run, "test", c, label, score) for run, rows in scores.items() for c, (label, score) in rows.items()]
+                                  + [(12, "train", 1, 1, 0.5)], "run_id long, split string, customer_id long, label int, score double")
+    log = spark.createDataFrame([("e", run, 10 + run) for run in range(1, 8)] + [("other", 1, 99)], "experiment string, run int, run_id long")
+    got = {r["run"]: tuple(r)[2:] for r in auc_changes(clean, log).collect()}
+    assert got.keys() == want.keys()
+    for run, row in want.items():
+        assert got[run] == pytest.approx(row, abs=2e-6)
+    assert want[7][-1] == 1.0 and want[4][-1] is None
