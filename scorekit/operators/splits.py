@@ -132,3 +132,28 @@ def nested_samples(df: DataFrame, label: str, key: list[str], parts: list[int],
         quota = {c: max(quota[c], n) for c, n in class_shares(sizes, -(-total // part)).items()}
         first.append(F.when(F.col("_r") < _per_class(label, quota), F.lit(index)))
     return ranked.withColumn(sample_col, F.coalesce(*first, F.lit(None).cast("int"))).drop("_r")
+
+
+def group_folds(df: DataFrame, label: str, group: str, k: int, seed: int,
+                salt: str = "groups", fold_col: str = "fold") -> DataFrame:
+    """Deal whole groups of rows to ``k`` folds, so that no group is on both sides of a fit.
+
+    Groups are dealt in turn like cards, those with rows of class 0 only, of class 1 only and of
+    both each by themselves and in order of size. So neighbours in the deal are about equally
+    large, and the folds hold about equally many rows of each class. Equal groups stand in a
+    seeded shuffle. Rows without a group form one group.
+    """
+    zeros, ones = F.col("_zeros"), F.col("_ones")
+    groups = (df.groupBy(group).agg(F.count_if(F.col(label) == 0).alias("_zeros"), F.count_if(F.col(label) == 1).alias("_ones"))
+              .withColumn("_kind", F.when(ones == 0, 0).when(zeros == 0, 1).otherwise(2))
+              # Back and forth: the first group with one more row of class 0 is like the last one before it.
+              .withColumn("_turn", F.when(zeros % 2 == 0, ones).otherwise(-ones))
+              .withColumn("_h", seeded_hash([group], seed, salt)).withColumn("_bkt", hex_bucket(F.col("_h"))).checkpoint())
+    place = ["_kind", "_zeros", "_turn", "_bkt"]
+    before = Window.partitionBy("_kind").orderBy(*place[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (groups.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    within = F.row_number().over(Window.partitionBy(*place).orderBy("_h", group))
+    dealt = groups.join(offsets, on=place).select(
+        F.col(group).alias("_group"), F.pmod(F.col("_off") + within - 1, F.lit(k)).cast("int").alias(fold_col))
+    return df.join(dealt, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")

@@ -29,8 +29,9 @@ from scorekit.operators.metrics import (METRIC_EXPRS, accuracy_expr, classificat
                                         confusion_counts, normalise_metric, roc_auc)
 from scorekit.operators.models import ForestParams, apply_cutoff, fit_pipeline, forest, score_positive
 from scorekit.operators.labels import apply_label_codes, fit_label_codes
+from scorekit.operators.patterns import MIN_SHARE, pattern_shares
 from scorekit.operators.profiles import column_profile, row_audit, source_overlap, split_drift
-from scorekit.operators.splits import nested_samples, number_copies, stratified_assign, stratified_folds
+from scorekit.operators.splits import group_folds, nested_samples, number_copies, stratified_assign, stratified_folds
 from scorekit.operators.thresholds import best_threshold, threshold_sweep
 from scorekit.plans.runs import experiment_best_run
 from scorekit.sources.csv import read_csv_exports
@@ -81,9 +82,9 @@ def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.checkpoint()
 
 
-def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_lines(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Labelled lines with ``split`` 'train' or 'test' (exact stratified quotas)."""
-    return stratified_assign(labelled_lines(spark, data_dir), ROLES.label, LINE_KEY, TEST_SHARE, SEED,
+    return stratified_assign(labelled_lines(spark, data_dir), ROLES.label, LINE_KEY, test_share, seed,
                              salt="holdout", kept_name="train", held_name="test")
 
 
@@ -128,6 +129,20 @@ def churn_split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_drift(valid_lines(spark, data_dir), ROLES, *SOURCES)
 
 
+def churn_drift_patterns(spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE) -> DataFrame:
+    """Combinations of customer values whose share differs between the exports, even where each
+    column alone agrees. Numbers count as low or high, split at the median of both files."""
+    frames = read_exports(spark, data_dir)
+    lines = load_sources(frames, ROLES)[0]
+    shared = [c for c in lines.columns if c not in ROLES.excluded and all(c in df.columns for df in frames.values())]
+    medians = {r["column_name"]: r["median"] for r in fit_medians(lines, ROLES.numeric(shared)).collect()}
+    values = {c: F.lower(unicode_trim(F.col(c))) if c in ROLES.categorical else F.col(c).cast("string")
+              for c in shared if c in (*ROLES.categorical, ROLES.label)}
+    values |= {c: F.when(F.col(c) < median, "low").when(F.col(c).isNotNull(), "high") for c, median in medians.items()}
+    items = F.array_compact(F.array(*[F.concat(F.lit(f"{c}="), value) for c, value in values.items()]))
+    return pattern_shares(lines.select(SOURCE_COL, items.alias("items")), *SOURCES, min_share)
+
+
 def churn_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role and feature position of each column of the typed customer table."""
     cols = valid_lines(spark, data_dir).columns
@@ -207,11 +222,12 @@ def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_lines(spark, data_dir).select(*LINE_KEY, ROLES.label, "split")
 
 
-def validation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_lines(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE,
+                     validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Labelled lines with split 'fit', 'val' or 'test'."""
-    split = split_lines(spark, data_dir)
+    split = split_lines(spark, data_dir, test_share, seed)
     train = stratified_assign(split.filter(F.col("split") == "train").drop("split"), ROLES.label, LINE_KEY,
-                              VALIDATION_SHARE, SEED, salt="validation", kept_name="fit", held_name="val")
+                              validation_share, seed, salt="validation", kept_name="fit", held_name="val")
     return train.unionByName(split.filter(F.col("split") == "test"))
 
 
@@ -337,21 +353,23 @@ def load_model(spark: SparkSession, name_or_path: str) -> KeptModel:
     return KeptModel(PipelineModel.load(f"{path}/model"), decision["cutoff"], decision["label_words"])
 
 
-def trained_model(spark: SparkSession, data_dir: str):
+def trained_model(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED):
     """The split lines (persisted) and the default forest fitted on their training part."""
-    split = checkpoint_spread(split_lines(spark, data_dir))
-    model = _fit(split.filter(F.col("split") == "train"))
+    split = checkpoint_spread(split_lines(spark, data_dir, test_share, seed))
+    model = _fit(split.filter(F.col("split") == "train"), replace(DEFAULT_FOREST, seed=seed))
     return split, model
 
 
-def churn_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    split, model = trained_model(spark, data_dir)
+def churn_train_evaluate(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED,
+                         cutoff: float = CONFIGURED_CUTOFF) -> DataFrame:
+    """Train the forest, keep it with its cutoff, and measure it on the training and the test lines."""
+    split, model = trained_model(spark, data_dir, test_share, seed)
     # Saving the model and scoring the lines are independent Spark jobs: run them side by side.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        saved = pool.submit(save_model, spark, model, "churn_model", CONFIGURED_CUTOFF)
+        saved = pool.submit(save_model, spark, model, "churn_model", cutoff)
         scored = score_positive(model, split).checkpoint()
         saved.result()
-    return split_metrics(scored, ["split"], CONFIGURED_CUTOFF)
+    return split_metrics(scored, ["split"], cutoff)
 
 
 def churn_fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +463,49 @@ def score_customers(valid: DataFrame, model: PipelineModel, cutoff: float, write
     return write_and_reload(scored, "churn_customer_scores") if write else scored
 
 
+def score_reasons(customers: DataFrame, model: PipelineModel, typical: dict[str, float | str], top: int) -> DataFrame:
+    """Add ``score``, and the ``reasons`` and ``effects`` of the features that raise it most.
+
+    A feature's effect is how far the score falls when the feature alone takes its ``typical`` value.
+    """
+    scored = score_positive(model, customers)
+    effects = []
+    for i, (c, value) in enumerate(typical.items()):
+        swapped = scored.withColumns({"_given": F.col(c), c: F.lit(value)})
+        scored = score_positive(model, swapped, f"_score_{i}").withColumn(c, F.col("_given")).drop("_given")
+        effects.append(F.struct((F.col(f"_score_{i}") - F.col("score")).alias("change"), F.lit(i).alias("i"), F.lit(c).alias("feature")))
+    lowering = F.filter(F.array(*effects), lambda effect: effect["change"] < 0)
+    scored = scored.withColumn("_best", F.slice(F.array_sort(lowering), 1, top))
+    return (scored.withColumn("reasons", F.col("_best.feature"))
+            .withColumn("effects", F.transform("_best", lambda effect: -effect["change"]))
+            .drop("_best", *[f"_score_{i}" for i in range(len(typical))]))
+
+
+def churn_score_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The features that raise each customer's churn score most, for a retention team to address."""
+    split, model = trained_model(spark, data_dir)
+    train = split.filter(F.col("split") == "train")
+    found = {r["column_name"]: r["median"] for r in fit_medians(train, numeric_columns(train)).collect()}
+    found |= {r["column_name"]: r["mode"] for r in fit_modes(train, list(ROLES.categorical)).collect()}
+    typical = {c: found[c] for c in [*numeric_columns(train), *ROLES.categorical] if c in found}
+    customers = checkpoint_spread(valid_lines(spark, data_dir).dropDuplicates([SOURCE_COL, ROLES.key]))
+    return score_reasons(customers, model, typical, top).select(SOURCE_COL, ROLES.key, "score", "reasons", "effects")
+
+
+def churn_out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Score every labelled line with a forest that saw no line of its customer.
+
+    Cutoffs and error analyses that rest on these scores aren't flattered by customers who stand
+    in both exports or more than once in one.
+    """
+    folds = checkpoint_spread(group_folds(labelled_lines(spark, data_dir), ROLES.label, ROLES.key, k, seed))
+    scored = folds.withColumn("score", F.lit(None).cast("double")).limit(0)
+    for fold in sorted(r["fold"] for r in folds.select("fold").distinct().collect()):
+        model = _fit(folds.filter(F.col("fold") != fold), replace(DEFAULT_FOREST, seed=seed))
+        scored = scored.unionByName(score_positive(model, folds.filter(F.col("fold") == fold)))
+    return scored.select(*LINE_KEY, ROLES.label, "fold", "score")
+
+
 def churn_train_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     split = checkpoint_spread(split_lines(spark, data_dir))
     train = split.filter(F.col("split") == "train")
@@ -587,16 +648,17 @@ def churn_halving_search(spark: SparkSession, data_dir: str, grid: dict = PARAM_
                                        "n_estimators int, rounds int, n_lines long, mean_auc double, best boolean")
 
 
-def churn_threshold_tune(spark: SparkSession, data_dir: str, metric: str = "f1") -> DataFrame:
+def churn_threshold_tune(spark: SparkSession, data_dir: str, metric: str = "f1", test_share: float = TEST_SHARE,
+                         validation_share: float = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
     """Tune the cutoff on validation lines, refit on fit + validation lines and compare
     the test metric at 0.5, the configured cutoff and the tuned cutoff."""
-    metric = normalise_metric(metric)
-    lines = checkpoint_spread(validation_lines(spark, data_dir))
-    model = _fit(lines.filter(F.col("split") == "fit"), missing_category="mode")
+    metric, params = normalise_metric(metric), replace(DEFAULT_FOREST, seed=seed)
+    lines = checkpoint_spread(validation_lines(spark, data_dir, test_share, validation_share, seed))
+    model = _fit(lines.filter(F.col("split") == "fit"), params, missing_category="mode")
     val_scored = score_positive(model, lines.filter(F.col("split") == "val"))
     best = best_threshold(threshold_sweep(val_scored, [], label=ROLES.label), [], metric).collect()[0]
     tuned, val_metric = float(best["threshold"]), float(best["value"])
-    refit = _fit(lines.filter(F.col("split").isin("fit", "val")), missing_category="mode")
+    refit = _fit(lines.filter(F.col("split").isin("fit", "val")), params, missing_category="mode")
     save_model(spark, refit, "churn_tuned_model", tuned)
     test_scored = score_positive(refit, lines.filter(F.col("split") == "test"))
     y = F.col(ROLES.label)
