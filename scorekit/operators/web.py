@@ -11,7 +11,7 @@ byte limit, decoded as UTF-8 with replacement, and reduced to title and text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.html import page_title_and_text, title_or_url
@@ -165,19 +165,22 @@ def page_rows(responses: DataFrame, resolutions: DataFrame, max_bytes: int = MAX
     accepted = F.coalesce(F.col("status").between(200, 299), F.lit(False))
     reason = F.coalesce(F.col("reason"), F.when(~accepted, F.lit("status")))
     rows = decided.withColumn("reason", reason).withColumn("allowed", reason.isNull())
+    records = extract_pages(rows.select("response_id", "url", "fetched_at", "allowed", "reason", "body"), max_bytes)
+    return records.dropDuplicates(["response_id"]) if dedupe else records
+
+
+def extract_pages(rows: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Put title, text, truncated and bytes_read in the place of ``body``; null where ``allowed`` is false."""
+    kept = [c for c in rows.columns if c != "body"]
     cap = cap_body(F.col("body"), max_bytes)
     ok = F.col("allowed")
-    rows = rows.select("response_id", "url", "fetched_at", "allowed", "reason",
-                       F.when(ok, decode_utf8(cap["capped"])).alias("_html"),
+    rows = rows.select(*kept, F.when(ok, decode_utf8(cap["capped"])).alias("_html"),
                        F.when(ok, cap["truncated"]).alias("truncated"),
                        F.when(ok, cap["bytes_read"]).alias("bytes_read"))
-    rows = rows.withColumn("_page", page_title_and_text("_html"))
-    records = rows.select(
-        "response_id", "url", "fetched_at", "allowed", "reason",
-        F.when(ok, title_or_url(F.col("_page.title"), F.col("url"))).alias("title"),
+    return rows.withColumn("_page", page_title_and_text("_html")).select(
+        *kept, F.when(ok, title_or_url(F.col("_page.title"), F.col("url"))).alias("title"),
         F.when(ok, F.coalesce(F.col("_page.text"), F.substring("_html", 1, FALLBACK_CHARS))).alias("text"),
         "truncated", "bytes_read")
-    return records.dropDuplicates(["response_id"]) if dedupe else records
 
 
 def page_records(responses: DataFrame, resolutions: DataFrame, max_bytes: int = MAX_BYTES,
@@ -203,3 +206,30 @@ def latest_per_url(records: DataFrame) -> DataFrame:
     best = records.groupBy("url").agg(F.max_by(rec, F.struct("fetched_at", "response_id")).alias("_r"))
     return best.select("url", "_r.response_id", "_r.fetched_at", "_r.title", "_r.text", "_r.truncated",
                        "_r.bytes_read")
+
+
+def change_rates(records: DataFrame) -> DataFrame:
+    """How often the title or text of each url changed from one fetch to the next.
+
+    ``records`` are accepted page records with ``fetched_at``. Fetches are compared within each
+    hour first, and then the last page of an hour with the first one of the next, so the many
+    fetches of a busy url are spread over tasks. ``changes_per_day`` is null for a single moment.
+    """
+    page = F.md5(F.to_json(F.struct("title", "text")))
+    fetches = records.select("url", "fetched_at", "response_id", page.alias("page"),
+                             F.substring(F.col("fetched_at").cast("string"), 1, 13).alias("hour"))
+    before = F.lag("page").over(Window.partitionBy("url", "hour").orderBy("fetched_at", "response_id"))
+    place = F.struct("fetched_at", "response_id")
+    hours = fetches.withColumn("changed", before != F.col("page")).groupBy("url", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("inside"), F.max(F.when(F.col("changed"), F.col("fetched_at"))).alias("inside_at"),
+        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"),
+        F.min_by("page", place).alias("first_page"), F.max_by("page", place).alias("last_page"))
+    between = F.lag("last_page").over(Window.partitionBy("url").orderBy("hour")) != F.col("first_page")
+    urls = hours.withColumn("between", between).groupBy("url").agg(
+        F.sum("n").alias("fetches"), (F.sum("inside") + F.count_if("between")).alias("changes"),
+        F.min("first_at").alias("first_fetched_at"), F.max("last_at").alias("last_fetched_at"),
+        F.max(F.greatest("inside_at", F.when(F.col("between"), F.col("first_at")))).alias("last_changed_at"))
+    apart = F.col("last_fetched_at") - F.col("first_fetched_at")
+    days = sum(F.extract(F.lit(unit), apart).cast("double") / parts
+               for unit, parts in (("DAY", 1), ("HOUR", 24), ("MINUTE", 1440), ("SECOND", 86400)))
+    return urls.withColumn("changes_per_day", F.try_divide(F.col("changes"), days))

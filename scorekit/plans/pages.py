@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.io import merge_rows, read_table, scoped, write_and_reload
-from scorekit.operators.web import (MAX_BYTES, cap_body, decode_utf8, latest_per_url, page_json,
-                                    page_records as build_page_records, page_rows,
-                                    read_responses)
+from scorekit.operators.joins import spread_rows
+from scorekit.operators.web import (MAX_BYTES, cap_body, change_rates, decode_utf8, extract_pages, latest_per_url,
+                                    page_json, page_records as build_page_records, page_rows, read_responses,
+                                    url_decisions)
+from scorekit.sources.page_files import read_bodies
 from scorekit.functions.html import page_title_and_text, title_or_url
 
 PAGE_STORE = "page_store"
@@ -56,14 +58,34 @@ def page_records(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
     return write_and_reload(records, "page_records")
 
 
-def page_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_json_records(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                      allow_private: bool = False) -> DataFrame:
     records = build_page_records(read_table(spark, data_dir, "fetch_responses"),
-                                 read_table(spark, data_dir, "host_resolutions"))
+                                 read_table(spark, data_dir, "host_resolutions"), max_bytes, allow_private)
     return page_json(records)
 
 
-def accepted_with_fetch_time(responses: DataFrame, resolutions: DataFrame) -> DataFrame:
-    return page_rows(responses, resolutions).filter(F.col("allowed"))
+def import_page_files(listing: DataFrame, folder: str, resolutions: DataFrame, max_bytes: int = MAX_BYTES,
+                      allow_private: bool = False) -> DataFrame:
+    """Page records of a crawl kept as plain files.
+
+    ``listing`` has the ``response_id`` of each page, which is also the name of its file in
+    ``folder``, and its ``url``. Files of rejected urls are never opened and give no row.
+    """
+    listed = listing.select("response_id", "url").dropDuplicates(["response_id"])
+    allowed = url_decisions(listed, resolutions, allow_private).filter("allowed").select("response_id", "url", "allowed")
+    return extract_pages(read_bodies(spread_rows(allowed), folder, "response_id", max_bytes), max_bytes).drop("allowed")
+
+
+def accepted_with_fetch_time(responses: DataFrame, resolutions: DataFrame, max_bytes: int = MAX_BYTES,
+                             allow_private: bool = False) -> DataFrame:
+    return page_rows(responses, resolutions, max_bytes, allow_private).filter(F.col("allowed"))
+
+
+def page_change_rates(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES, allow_private: bool = False) -> DataFrame:
+    """How often each page really changed between downloads, to decide how soon to fetch it again."""
+    return change_rates(accepted_with_fetch_time(read_table(spark, data_dir, "fetch_responses"),
+                                                 read_table(spark, data_dir, "host_resolutions"), max_bytes, allow_private))
 
 
 def merge_page_store(new_records: DataFrame, store: str = PAGE_STORE) -> DataFrame:
@@ -77,7 +99,10 @@ def merge_page_store(new_records: DataFrame, store: str = PAGE_STORE) -> DataFra
     return merge_rows(latest_per_url(new_records.select(*cols)), store, ["url"], newest=["fetched_at", "response_id"])
 
 
-def page_latest_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "fetch_responses")
-    accepted = accepted_with_fetch_time(responses, read_table(spark, data_dir, "host_resolutions"))
-    return merge_page_store(accepted, scoped(spark, PAGE_STORE, data_dir))
+def page_latest_per_url(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES, allow_private: bool = False) -> DataFrame:
+    """Merge the accepted pages into the page store. Each pair of settings has a store of its own."""
+    accepted = accepted_with_fetch_time(read_table(spark, data_dir, "fetch_responses"),
+                                        read_table(spark, data_dir, "host_resolutions"), max_bytes, allow_private)
+    usual = (max_bytes, allow_private) == (MAX_BYTES, False)
+    store = PAGE_STORE if usual else f"{PAGE_STORE}-{max_bytes}-{'any' if allow_private else 'public'}"
+    return merge_page_store(accepted, scoped(spark, store, data_dir))
