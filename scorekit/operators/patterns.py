@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.io import checkpoint_spread
+
 MIN_SHARE = 1 / 20
 
 
@@ -20,8 +22,8 @@ def pattern_shares(rows: DataFrame, first: str, second: str, min_share: float =
     treated as one, so the work after that depends on how many different rows there are.
     """
     counts = [F.count_if(F.col("source") == name).alias(n) for name, n in ((first, "a"), (second, "b"))]
-    baskets = (rows.groupBy(F.array_sort("items").alias("items")).agg(*counts)
-               .withColumn("pattern", F.array().cast("array<string>")).checkpoint())
+    baskets = checkpoint_spread(rows.groupBy(F.array_sort("items").alias("items")).agg(*counts)
+                                .withColumn("pattern", F.array().cast("array<string>")))
     totals = baskets.agg(F.sum("a").alias("a"), F.sum("b").alias("b")).first()
     total_a, total_b = totals["a"] or 0, totals["b"] or 0
 

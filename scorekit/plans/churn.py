@@ -463,22 +463,26 @@ def score_customers(valid: DataFrame, model: PipelineModel, cutoff: float, write
     return write_and_reload(scored, "churn_customer_scores") if write else scored
 
 
-def score_reasons(customers: DataFrame, model: PipelineModel, typical: dict[str, float | str], top: int) -> DataFrame:
-    """Add ``score``, and the ``reasons`` and ``effects`` of the features that raise it most.
+def score_reasons(customers: DataFrame, model: PipelineModel, typical: dict[str, float | str], top: int,
+                  key: list[str]) -> DataFrame:
+    """``score`` per ``key``, and the ``reasons`` and ``effects`` of the features that raise it most.
 
     A feature's effect is how far the score falls when the feature alone takes its ``typical`` value.
+    Each customer is scored once as given and once for each feature, all side by side in one task.
     """
-    scored = score_positive(model, customers)
-    effects = []
-    for i, (c, value) in enumerate(typical.items()):
-        swapped = scored.withColumns({"_given": F.col(c), c: F.lit(value)})
-        scored = score_positive(model, swapped, f"_score_{i}").withColumn(c, F.col("_given")).drop("_given")
-        effects.append(F.struct((F.col(f"_score_{i}") - F.col("score")).alias("change"), F.lit(i).alias("i"), F.lit(c).alias("feature")))
-    lowering = F.filter(F.array(*effects), lambda effect: effect["change"] < 0)
-    scored = scored.withColumn("_best", F.slice(F.array_sort(lowering), 1, top))
-    return (scored.withColumn("reasons", F.col("_best.feature"))
-            .withColumn("effects", F.transform("_best", lambda effect: -effect["change"]))
-            .drop("_best", *[f"_score_{i}" for i in range(len(typical))]))
+    def variant(number: int, changed: str | None) -> Column:
+        return F.struct(F.lit(number).alias("_variant"), *[(F.lit(v) if c == changed else F.col(c)).alias(c) for c, v in typical.items()])
+
+    variants = F.array(variant(-1, None), *[variant(i, c) for i, c in enumerate(typical)])
+    others = [c for c in customers.columns if c not in typical]
+    scored = score_positive(model, customers.select(*others, F.explode(variants).alias("_v")).select(*others, "_v.*"))
+    one = scored.groupBy(*key).agg(*[F.max(F.when(F.col("_variant") == i, F.col("score"))).alias(name) for i, name in
+                                     [(-1, "score"), *[(i, f"_score_{i}") for i in range(len(typical))]]])
+    effects = F.array(*[F.struct((F.col(f"_score_{i}") - F.col("score")).alias("change"), F.lit(i).alias("i"), F.lit(c).alias("feature"))
+                        for i, c in enumerate(typical)])
+    best = F.slice(F.array_sort(F.filter(effects, lambda effect: effect["change"] < 0)), 1, top)
+    return one.withColumn("_best", best).select(
+        *key, "score", F.col("_best.feature").alias("reasons"), F.transform("_best", lambda effect: -effect["change"]).alias("effects"))
 
 
 def churn_score_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -489,7 +493,7 @@ def churn_score_reasons(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
     found |= {r["column_name"]: r["mode"] for r in fit_modes(train, list(ROLES.categorical)).collect()}
     typical = {c: found[c] for c in [*numeric_columns(train), *ROLES.categorical] if c in found}
     customers = checkpoint_spread(valid_lines(spark, data_dir).dropDuplicates([SOURCE_COL, ROLES.key]))
-    return score_reasons(customers, model, typical, top).select(SOURCE_COL, ROLES.key, "score", "reasons", "effects")
+    return score_reasons(customers, model, typical, top, [SOURCE_COL, ROLES.key])
 
 
 def churn_out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:

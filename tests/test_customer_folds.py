@@ -97,7 +97,7 @@ def test_reasons_are_the_features_whose_typical_value_lowers_the_score(spark, sf
     split, model = churn.trained_model(spark, sf0001)
     lines = split.limit(200).checkpoint()
     typical = {"support_calls": 2.0, "gender": "Female", "age": 40.0}
-    got = churn.score_reasons(lines, model, typical, top=2).collect()
+    got = churn.score_reasons(lines, model, typical, top=2, key=churn.LINE_KEY).collect()
     plain = {c: {tuple(r[k] for k in churn.LINE_KEY): r["score"]
                  for r in churn.score_positive(model, lines.withColumn(c, F.lit(v)) if c != "none" else lines).collect()}
              for c, v in {**typical, "none": None}.items()}
