@@ -35,7 +35,8 @@ def read_csv_export(spark: SparkSession, path: str, key: str = "customer_id") ->
     header = spark.read.options(header=True, **FORMAT).csv(path).columns
     schema = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in header)
     # Cells keep their text; an empty cell reads as null, which typing treats like ''.
-    df = csv_records(spark, path).select(F.from_csv("record", schema, FORMAT).alias("cells")).select("cells.*")
+    # A generator's columns are computed once; a plain struct would be parsed again for every use of a cell.
+    df = csv_records(spark, path).select(F.inline(F.array(F.from_csv("record", schema, FORMAT))))
     if key in df.columns:
         # Exports that passed through a float column write whole numbers as 2.0.
         df = df.withColumn(key, F.expr(f"try_cast(regexp_replace(trim(`{key}`), '[.]0*$', '') AS BIGINT)"))

@@ -53,3 +53,10 @@ def test_cell_left_open_at_the_end_is_kept(spark, tmp_path):
     path = tmp_path / "cut.csv"
     path.write_text('customer_id,note\n1,fine\n2,"cut off\nhere', encoding="utf-8")
     assert [r.customer_id for r in read_csv_export(spark, str(path)).orderBy("customer_id").collect()] == [1, 2]
+
+
+def test_records_are_parsed_once_however_often_cells_are_used(spark, tmp_path, capsys):
+    path = tmp_path / "export.csv"
+    path.write_text('customer_id,note\n1,fine\n', encoding="utf-8")
+    read_csv_export(spark, str(path)).selectExpr("note", "upper(note) AS up", "CASE WHEN note > 'a' THEN lower(note) END AS low").explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
